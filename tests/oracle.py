@@ -32,6 +32,8 @@ def _norm(v):
             return "nan"
         if math.isinf(v):
             return "inf" if v > 0 else "-inf"
+        if abs(v) >= 1e4:
+            return float(f"{v:.11g}")
         return round(v, 6) + 0.0
     if hasattr(v, "tolist"):
         v = v.tolist()
