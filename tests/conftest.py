@@ -12,7 +12,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", app_name="reliachem-tests", shuffle_partitions=8)
+    session = build_session(
+        master="local[4]", app_name="reliachem-tests", shuffle_partitions=8,
+        extra_conf={"spark.driver.memory": "4g"},
+    )
     session.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="reliachem-ckpt-"))
     yield session
@@ -31,3 +34,8 @@ def sf_tiny() -> str:
 @pytest.fixture()
 def out_dir():
     return tempfile.mkdtemp(prefix="reliachem-out-")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
