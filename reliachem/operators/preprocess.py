@@ -63,20 +63,19 @@ def feature_stats(imputed: DataFrame, n_features: int, keys: Sequence[str] = ("s
     feature); the test is on min and max because rounding can leave a tiny
     non-zero deviation on a constant column.
     """
-    aggs = []
-    for i in range(n_features):
-        x = F.element_at(F.col(array_col), i + 1)
-        aggs += [
-            F.avg(x).alias(f"mean__{i}"),
-            F.stddev_pop(x).alias(f"std__{i}"),
-            F.min(x).alias(f"min__{i}"),
-            F.max(x).alias(f"max__{i}"),
-        ]
-    wide = imputed.groupBy(*keys).agg(*aggs)
-    long = _long(wide, list(keys), [str(i) for i in range(n_features)], ["mean", "std", "min", "max"])
-    return long.withColumn(
-        "scale", F.when(F.col("min") == F.col("max"), F.lit(1.0)).otherwise(F.col("std"))
-    ).drop("feature")
+    long = imputed.select(*keys, F.posexplode(array_col).alias("feature_idx", "x"))
+    stats = long.groupBy(*keys, "feature_idx").agg(
+        F.avg("x").alias("mean"), F.stddev_pop("x").alias("std"), F.min("x").alias("min"), F.max("x").alias("max")
+    )
+    return stats.select(
+        *keys,
+        F.col("feature_idx").cast("int").alias("feature_idx"),
+        "mean",
+        "std",
+        "min",
+        "max",
+        F.when(F.col("min") == F.col("max"), F.lit(1.0)).otherwise(F.col("std")).alias("scale"),
+    )
 
 
 def stats_as_arrays(stats: DataFrame, keys: Sequence[str] = ("split_idx",)) -> DataFrame:

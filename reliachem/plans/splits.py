@@ -104,14 +104,23 @@ def training_feature_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def prepared_split(rows: DataFrame, split_idx: int, features: list[str]) -> DataFrame:
     """One split's rows with roles, imputed and standardized feature arrays."""
     roles = holdout_table(rows).where(F.col("split_idx") == split_idx)
+    return prepare_roles(rows, roles, features)
+
+
+def prepare_roles(rows: DataFrame, roles: DataFrame, features: list[str]) -> DataFrame:
+    """Rows of the splits in ``roles`` with imputed and standardized feature arrays.
+
+    Means and scales come from each split's training rows only, so no
+    statistic ever sees a validation or test value.
+    """
     means, stats = split_feature_stats(rows, roles, features)
     arrays = P.means_as_array(means).join(P.stats_as_arrays(stats), "split_idx")
     joined = roles.join(rows.select("substance_id", *features), "substance_id").join(F.broadcast(arrays), "split_idx")
     imputed = joined.select(
-        "substance_id", "role", "label", "mu", "sigma", "lo", "hi", P.impute_array(features).alias("imputed")
+        "split_idx", "substance_id", "role", "label", "mu", "sigma", "lo", "hi", P.impute_array(features).alias("imputed")
     )
     return imputed.select(
-        "substance_id", "role", "label", "imputed", P.standardize_array().alias("scaled"), "mu", "sigma", "lo", "hi"
+        "split_idx", "substance_id", "role", "label", "imputed", P.standardize_array().alias("scaled"), "mu", "sigma", "lo", "hi"
     )
 
 

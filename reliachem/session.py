@@ -66,3 +66,32 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/reliachem/{job}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, as ``--py-files`` would.
+
+    Jobs with Arrow-batched Python tasks need the package on every executor.
+    When it is not installed there, a zip of it is written under the shared
+    checkpoint folder and added to the session once.
+    """
+    import os
+    import zipfile
+
+    if spark.conf.get("spark.reliachem.shipped", None) == "true":
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = checkpoint_root(spark)
+    target = f"{root}/reliachem-package-{uuid.uuid4().hex}.zip"
+    local = target.removeprefix("file:")
+    if "://" in local:
+        raise RuntimeError("install the package on the executors when the checkpoint folder is not a local path")
+    os.makedirs(os.path.dirname(local), exist_ok=True)
+    with zipfile.ZipFile(local, "w") as zf:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(base, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(local)
+    spark.conf.set("spark.reliachem.shipped", "true")
