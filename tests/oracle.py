@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -42,7 +43,11 @@ def _norm(v):
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, pd.Timestamp):
-        return v.tz_convert("UTC").isoformat() if v.tzinfo else v.isoformat()
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
