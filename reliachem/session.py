@@ -43,14 +43,25 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written intermediate tables."""
+    """The shared folder for checkpoints and written intermediate tables.
+
+    It is read from ``spark.checkpoint.dir``.  Only a local-mode session
+    without one gets a fresh temporary folder; on a cluster the setting must
+    name storage every executor reaches.  The package is shipped to the
+    Python workers the first time a folder is known.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="reliachem-work-")
+        spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    root = root.rstrip("/")
+    _ship(spark, root)
+    return root
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
@@ -69,11 +80,15 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers, as ``--py-files`` would.
+    """Make this package importable in Python workers, as ``--py-files`` would."""
+    checkpoint_root(spark)
+
+
+def _ship(spark: SparkSession, root: str) -> None:
+    """Zip the package under the shared folder and add it to the session, once.
 
-    Jobs with Arrow-batched Python tasks need the package on every executor.
-    When it is not installed there, a zip of it is written under the shared
-    checkpoint folder and added to the session once.
+    Jobs with Arrow-batched Python tasks need the package on every executor;
+    when it is installed there this is harmless.
     """
     import os
     import zipfile
@@ -81,11 +96,9 @@ def ship_package(spark: SparkSession) -> None:
     if spark.conf.get("spark.reliachem.shipped", None) == "true":
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    root = checkpoint_root(spark)
-    target = f"{root}/reliachem-package-{uuid.uuid4().hex}.zip"
-    local = target.removeprefix("file:")
+    local = f"{root}/reliachem-package-{uuid.uuid4().hex}.zip".removeprefix("file:")
     if "://" in local:
-        raise RuntimeError("install the package on the executors when the checkpoint folder is not a local path")
+        return  # remote storage: the package must be installed on the executors
     os.makedirs(os.path.dirname(local), exist_ok=True)
     with zipfile.ZipFile(local, "w") as zf:
         for base, _dirs, files in os.walk(pkg_dir):
