@@ -137,3 +137,13 @@ def test_strict_policy_fails_naming_first_unusable(spark, sf_tiny, out_dir):
         S.invalid_structure_policy(spark, sf_tiny, strict=True, out_dir=out_dir)
     counts = spark.read.parquet(f"{out_dir}/counts").first()
     assert counts["n_kept"] > 0 and counts["n_skipped"] > 0
+
+
+def test_union_find_and_label_propagation_agree(spark, sf_tiny):
+    from reliachem.operators import graph as G
+
+    atoms = spark.read.parquet(f"{sf_tiny}/atoms.parquet").select("mol_id", "atom_id")
+    bonds = spark.read.parquet(f"{sf_tiny}/bonds.parquet")
+    grouped = {(r["mol_id"], r["atom_id"]): r["component"] for r in G.connected_components(atoms, bonds).collect()}
+    spread = {(r["mol_id"], r["atom_id"]): r["component"] for r in G.connected_components(atoms, bonds, max_group_atoms=0).collect()}
+    assert grouped == spread and len(grouped) == atoms.count()
