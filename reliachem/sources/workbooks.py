@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reliachem.session import ship_package
+
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -100,6 +102,7 @@ def _parse_files(batches):
 
 def read_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
     """(source_file, sheet_row, cells map<header, text>) of every workbook in ``folder``."""
+    ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
     return files.mapInPandas(_parse_files, "source_file string, sheet_row int, cells map<string,string>")
 
