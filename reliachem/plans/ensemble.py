@@ -101,7 +101,7 @@ class VotingCrossValidation(CV.CrossValidation):
             F.lit(0).alias("candidate_idx"), "role", "substance_id", "true_class",
             F.element_at(lab, first_argmax_position(probs)).alias("predicted_class"), probs.alias("probabilities"),
         )
-        voted.write.mode("overwrite").parquet(self._trial_dir("voting", split_idx))
+        voted.write.mode("errorifexists").parquet(self._trial_dir("voting", split_idx))
 
 
 def voting_ensemble_cross_validation(
@@ -130,7 +130,7 @@ def voting_ensemble_cross_validation(
     write_table(DM.feature_range_report(dom), f"{out_dir}/feature_ranges")
     write_table(DM.training_distance_report(dom, dist, t), f"{out_dir}/training_distances")
     manifest = {"kind": "voting", "members": members, "feature_names": features, "class_labels": cv.labels, "split_idx": split}
-    spark.createDataFrame([(json.dumps(manifest, default=str),)], "value string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(json.dumps(manifest, default=str),)], "value string").coalesce(1).write.mode("errorifexists").text(
         f"{out_dir}/ensemble_bundle/manifest"
     )
     means, stats = SPL.split_feature_stats(rows, cv.splits.roles(split), features)

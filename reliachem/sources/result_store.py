@@ -13,14 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet (replacing ``path``) and return it read back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet to a new ``path`` and return it read back.
+
+    Writing never replaces existing files: a path that already exists is an
+    error, so no job can remove data it did not make.
+    """
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a CSV folder with a header row and no index column."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema=None, infer: bool = False) -> DataFrame:
@@ -34,17 +38,12 @@ def read_csv(spark: SparkSession, path: str, schema=None, infer: bool = False) -
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Write a store partitioned by run keys.
+    """Write a new store partitioned by run keys; one folder per key value.
 
-    Dynamic overwrite replaces only the partitions present in ``df``, so
-    rewriting one run leaves every other run's files untouched.
+    Readers that filter on the keys then open only the matching folders.
+    The store must not exist yet: nothing is ever replaced.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    df.write.mode("errorifexists").partitionBy(*partition_cols).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, like: DataFrame | None = None, columns: Sequence[str] | None = None) -> DataFrame:

@@ -12,6 +12,8 @@ stopped job restarts where it left off and neither loses nor doubles rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,10 +60,11 @@ def run_stream(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
-    result_path = f"{out_dir}/current_answers"
+    result_root = f"{out_dir}/current_answers"
 
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # A fresh folder per batch and attempt: nothing written earlier is replaced.
+        batch.write.mode("errorifexists").parquet(f"{result_root}/batch={batch_id:012d}-{uuid.uuid4().hex}")
 
     query = (
         current_answer_aggregate(stream)
@@ -72,4 +75,15 @@ def run_stream(
         .start()
     )
     query.awaitTermination()
-    return finish(spark.read.parquet(result_path))
+    return finish(spark.read.parquet(latest_batch(spark, result_root)))
+
+
+def latest_batch(spark: SparkSession, root: str) -> str:
+    """Folder of the last completed micro-batch: in complete mode it holds every answer."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/batch=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = sorted(st.getPath().getParent().toString() for st in (fs.globStatus(pattern) or []))
+    if not found:
+        raise RuntimeError(f"the stream has written no batch under {root}")
+    return found[-1]
