@@ -153,3 +153,69 @@ def weighted_f1(per_class: DataFrame, keys: Sequence[str] = GROUP_KEYS) -> DataF
     return per_class.groupBy(*keys).agg(
         (F.sum(F.col("f1") * F.col("support")) / F.sum("support")).alias("weighted_f1")
     )
+
+
+# Largest number of labels the one-pass metrics unroll into conditional counts.
+MAX_LABELS = 1000
+
+
+def one_pass_metrics(
+    preds: DataFrame,
+    labels: DataFrame,
+    keys: Sequence[str],
+    label_scope: Sequence[str] = ("run_id",),
+    true_col: str = "true_class",
+    pred_col: str = "predicted_class",
+    prob_col: str = "probabilities",
+    eps: float = LOG_LOSS_EPS,
+) -> tuple[DataFrame, DataFrame]:
+    """Row count, accuracy, log loss and per-label metrics of every group from one scan.
+
+    The rows are read once: a single aggregation per group counts rows,
+    correct rows, the clipped log loss and, for every label, its true
+    positives, false positives and false negatives.  The label list is tiny
+    (scopes x classes) and travels as a broadcast array.  Returns
+    (keys, n_rows, accuracy, log_loss) and the per-label table in the shape
+    of :func:`per_class_metrics`.
+    """
+    scope = list(label_scope)
+    values = sorted({r["label"] for r in labels.select("label").distinct().limit(MAX_LABELS + 1).collect()})
+    if len(values) > MAX_LABELS:
+        raise ValueError(f"more than {MAX_LABELS} labels; the true column is not a class label")
+    ordered = F.transform(F.array_sort(F.collect_list(F.struct("label_index", "label"))), lambda s: s["label"])
+    label_arrays = labels.groupBy(*scope).agg(ordered.alias("_labels"))
+    rows = preds.join(F.broadcast(label_arrays), scope)
+    t, p = F.col(true_col), F.col(pred_col)
+    p_true = F.element_at(F.col(prob_col), F.array_position("_labels", t).cast("int"))
+    aggs = [
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(p == t).alias("n_correct"),
+        F.avg(clipped_neg_log(p_true, eps)).alias("log_loss"),
+        F.first("_labels").alias("_labels"),
+    ]
+    for i, v in enumerate(values):
+        aggs += [
+            F.count_if((t == v) & (p == v)).alias(f"tp{i}"),
+            F.count_if((t != v) & (p == v)).alias(f"fp{i}"),
+            F.count_if((t == v) & (p != v)).alias(f"fn{i}"),
+        ]
+    wide = rows.groupBy(*keys).agg(*aggs)
+    summary = wide.select(*keys, "n_rows", (F.col("n_correct") / F.col("n_rows")).alias("accuracy"), "log_loss")
+    entries = F.array(*[
+        F.struct(F.lit(v).cast("int").alias("label"), F.col(f"tp{i}").alias("tp"), F.col(f"fp{i}").alias("fp"), F.col(f"fn{i}").alias("fn"))
+        for i, v in enumerate(values)
+    ])
+    long = wide.select(*keys, "_labels", F.explode(entries).alias("e")).where(F.array_contains("_labels", F.col("e.label")))
+    tp, fp, fn = F.col("e.tp").cast("long"), F.col("e.fp").cast("long"), F.col("e.fn").cast("long")
+    per_class = long.select(
+        *keys,
+        F.col("e.label").alias("label"),
+        tp.alias("tp"),
+        fp.alias("fp"),
+        fn.alias("fn"),
+        (tp + fn).alias("support"),
+        _ratio_or_zero(tp, tp + fp).alias("precision"),
+        _ratio_or_zero(tp, tp + fn).alias("recall"),
+        _ratio_or_zero(2 * tp, 2 * tp + fp + fn).alias("f1"),
+    )
+    return summary, per_class

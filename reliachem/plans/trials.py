@@ -120,14 +120,12 @@ def fold_records(preds: DataFrame) -> tuple[DataFrame, DataFrame]:
     best = winners_per_split(preds, labels)
     test = winner_test_rows(preds, best)
     tk = ["run_id", "split_idx"]
-    loss = M.log_loss(test, tk, labels=labels).withColumnRenamed("log_loss", "test_log_loss")
-    acc = M.accuracy(test, tk).select(*tk, "accuracy", F.col("n_rows").alias("n_test"))
-    per_class = M.per_class_metrics(test, tk, labels=labels)
+    summary, per_class = M.one_pass_metrics(test, labels, tk)
+    scores = summary.select(*tk, F.col("log_loss").alias("test_log_loss"), "accuracy", F.col("n_rows").alias("n_test"))
     macro = M.macro_metrics(per_class, tk)
     wf1 = M.weighted_f1(per_class, tk)
     records = (
-        best.join(loss, tk, "left")
-        .join(acc, tk, "left")
+        best.join(scores, tk, "left")
         .join(macro, tk, "left")
         .join(wf1, tk, "left")
         .select(
