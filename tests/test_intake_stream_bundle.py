@@ -67,3 +67,22 @@ def test_bundle_round_trip_scores_identically(spark, sf_small, out_dir):
 def test_bundle_missing_part_is_named(spark, sf_small, out_dir):
     with pytest.raises(B.BundleError, match="manifest"):
         B.load_bundle(spark, f"{out_dir}/nowhere")
+
+
+def test_graded_new_rows_follow_the_grading_rules(spark, sf_small, out_dir):
+    rows = BP.graded_new_rows(spark, sf_small, out_dir=out_dir).collect()
+    assert len(rows) == spark.read.parquet(f"{sf_small}/descriptor_rows.parquet").count()
+    for r in rows:
+        if r["inside_distance_ad"] and not r["feature_range_warning"]:
+            assert r["ad_status"] == "Inside AD"
+        elif r["inside_distance_ad"]:
+            assert r["ad_status"].startswith("Inside distance-based AD")
+        else:
+            assert r["ad_status"] == "Outside AD"
+        if r["ad_status"] == "Inside AD" and r["max_prediction_probability"] >= 0.70:
+            assert r["prediction_reliability"] == "High"
+        elif r["ad_status"] != "Inside AD":
+            assert r["prediction_reliability"] == "Low"
+    # Most rows, the bundle's own training rows among them, lie inside the threshold.
+    inside = sum(r["inside_distance_ad"] for r in rows) / len(rows)
+    assert 0.5 < inside <= 1.0
