@@ -86,3 +86,23 @@ def test_graded_new_rows_follow_the_grading_rules(spark, sf_small, out_dir):
     # Most rows, the bundle's own training rows among them, lie inside the threshold.
     inside = sum(r["inside_distance_ad"] for r in rows) / len(rows)
     assert 0.5 < inside <= 1.0
+
+
+def test_descriptor_table_build_keeps_usable_rows_and_drops_constant_columns(spark, sf_tiny, out_dir):
+    from pyspark.sql import functions as F
+
+    from reliachem.plans import structures as ST
+
+    table = IN.descriptor_table_build(spark, sf_tiny, out_dir=out_dir)
+    full = spark.read.parquet(f"{out_dir}/full")
+    features = [c for c in full.columns if c not in ("substance_id", "cas", "resolved_smiles", "bcf_class")]
+    kept = [c for c in table.columns if c in features]
+    assert table.where(F.col("bcf_class").isNull()).count() == 0
+    atoms = spark.read.parquet(f"{sf_tiny}/atoms.parquet").select(F.col("mol_id").alias("substance_id")).distinct()
+    assert table.join(atoms, "substance_id", "left_anti").count() == 0
+    for c in kept:
+        assert table.agg(F.min(c), F.max(c)).first()[0] != table.agg(F.max(c)).first()[0] or table.count() <= 1
+    graph = {r["mol_id"]: r for r in ST.graph_descriptors(spark, sf_tiny).collect()}
+    for r in table.collect():
+        for c in kept:
+            assert r[c] == pytest.approx(float(graph[r["substance_id"]][c]))
