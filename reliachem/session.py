@@ -60,7 +60,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     root = root.rstrip("/")
-    _ship(spark, root)
+    _ship(spark)
     return root
 
 
@@ -84,22 +84,20 @@ def ship_package(spark: SparkSession) -> None:
     checkpoint_root(spark)
 
 
-def _ship(spark: SparkSession, root: str) -> None:
-    """Zip the package under the shared folder and add it to the session, once.
+def _ship(spark: SparkSession) -> None:
+    """Zip the package and hand it to the session, once.
 
-    Jobs with Arrow-batched Python tasks need the package on every executor;
-    when it is installed there this is harmless.
+    Spark serves the file to every executor itself, so it needs no shared folder.
+    Where the package is installed on the executors this is harmless.
     """
     import os
+    import tempfile
     import zipfile
 
     if spark.conf.get("spark.reliachem.shipped", None) == "true":
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    local = f"{root}/reliachem-package-{uuid.uuid4().hex}.zip".removeprefix("file:")
-    if "://" in local:
-        return  # remote storage: the package must be installed on the executors
-    os.makedirs(os.path.dirname(local), exist_ok=True)
+    local = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="reliachem-")), "reliachem-package.zip")
     with zipfile.ZipFile(local, "w") as zf:
         for base, _dirs, files in os.walk(pkg_dir):
             for name in files:
