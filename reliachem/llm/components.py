@@ -7,8 +7,12 @@ is written to the session's checkpoint folder, and no node list leaves the execu
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 
 def _directed(edges: DataFrame, child, parent) -> DataFrame:
@@ -28,6 +32,30 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _directed(joined.select("parent", "least").union(least.select("child", "least")), F.col("parent"), F.col("least"))
 
 
+def _thinned(edges: DataFrame) -> DataFrame:
+    """Within each partition, replace its edges by as few that connect the same nodes."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above: dict = {}
+
+        def top(node):
+            while above[node] != node:
+                above[node] = node = above[above[node]]
+            return node
+
+        for batch in batches:
+            for a, b in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                above.setdefault(a, a)
+                above.setdefault(b, b)
+                a, b = top(a), top(b)
+                above[max(a, b)] = min(a, b)
+        hanging = [n for n in above if above[n] != n]
+        yield pa.RecordBatch.from_arrays([pa.array(hanging, kind), pa.array(map(top, hanging), kind)], ["child", "parent"])
+
+    kind = to_arrow_type(edges.schema["child"].dataType)
+    return edges.mapInArrow(thin, edges.schema)
+
+
 def _is_settled(edges: DataFrame) -> bool:
     """Whether every node hangs below exactly one root."""
     own = edges.union(edges.select("parent", "parent"))
@@ -43,7 +71,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with a null end is ignored.
     """
     a, b = (F.col(f"`{c}`") for c in edges.columns)
-    edges = _directed(edges, F.greatest(a, b), F.least(a, b)).checkpoint()
+    edges = _thinned(_directed(edges, F.greatest(a, b), F.least(a, b))).checkpoint()
     while not _is_settled(edges):
         edges = _small_star(_large_star(edges)).checkpoint()
     return edges.select(F.col("child").alias("node"), F.col("parent").alias("root")).union(

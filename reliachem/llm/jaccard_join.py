@@ -10,7 +10,8 @@ that one too.
 1. Measure: size and a 128-bit key of each document's set.  Equal sets form a class.
 2. Rule out: a set with a partner has few shingles of its own.  Over a fixed share of
    the domain, count the shingles that other documents have too; most documents end here.
-3. Sign the remaining classes, and connect those that share a signature into cells.
+3. Sign the remaining classes, and connect those that share one of their rarer
+   signatures into cells.
 4. Compare exactly within cells, in blocks of bounded size.  Tasks return link counts
    and spanning links, never the pairs.
 5. Connect the links into components.
@@ -30,12 +31,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reliachem.llm.components import connected_components
-from reliachem.llm.word_hashes import SPACED, distinct, hash_runs, hash_words, mix, row_slices
+from reliachem.llm.word_hashes import SPACED, hash_runs, hash_words, mix, row_slices
 from reliachem.session import ship_package
 from reliachem.sources.tables import read_table
 
 #: Share of the shingle domain, in 64ths, over which step 2 counts.
-COUNTED = 24
+COUNTED = 32
 #: Shingles that one task of step 2 gathers, and that one block of step 4 holds, on average.
 BUCKET_SHINGLES = 1_000_000
 BLOCK_SHINGLES = 250_000
@@ -158,46 +159,51 @@ def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[first], np.diff(np.append(first, len(values)))
 
 
-def signatures(hashes: np.ndarray, percent: int, parts_each: int) -> list[int] | None:
-    """PartEnum signatures of one set; None when it fills too few parts to be sure to meet its partners."""
+def signatures(hashes: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
+    """PartEnum signatures of one set: for its own size band, and for that of the largest possible partner.
+
+    Small sets have parts of one shingle.  Larger ones get parts of one or two; a set
+    then fills far more of them than a partner can change.
+    """
     size, found = len(hashes), []
-    own = size.bit_length() - 1
-    above = (size * 100 // percent).bit_length() - 1  # the band of the largest possible partner
-    for band in range(own, above + 1):
-        n_parts = np.uint64(parts_each << (band + 2 * (band < 5)))
-        part = mix(hashes ^ np.uint64(band + 100)) % n_parts
+    for band in range(size.bit_length() - 1, (size * 100 // percent).bit_length()):
+        part = mix(hashes ^ np.uint64(band + 100)) % np.uint64(1 << (band if band > 6 else 40))
         order = np.argsort(part)
-        first = np.flatnonzero(np.concatenate([[True], part[order][1:] != part[order][:-1]]))
-        if band == own and len(first) <= 2 * size * (100 - percent) // (100 + percent):
-            return None
+        part = part[order]
+        first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         sums = np.add.reduceat(mix(hashes[order]), first)
-        found.append(mix(sums + mix(part[order][first] * np.uint64(64) + np.uint64(band))))
-    return np.concatenate(found).view(np.int64).tolist()
+        found.append((band, mix(sums + mix(part[first] * np.uint64(64) + np.uint64(band)))))
+    return found
 
 
 def _cells(sets: DataFrame, percent: int) -> DataFrame:
-    """Connect the sets that share a signature: ``set_key`` and ``cell``."""
-
-    def signer(parts_each: int):
-        def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for at in range(0, len(batch), 256):
-                    part = batch.slice(at, 256)
-                    found = [signatures(np.frombuffer(x, np.uint64), percent, parts_each) for x in part.column(1).to_pylist()]
-                    yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.list_(pa.int64()))], ["set_key", "signatures"])
-
-        return sign
-
-    parts_each = 1
-    while True:  # finer parts until every set fills enough of them
-        signed = sets.select("set_key", "shingles").mapInArrow(signer(parts_each), "set_key binary, signatures array<bigint>").checkpoint()
-        if signed.where("signatures IS NULL").isEmpty():
-            break
-        parts_each *= 2
-    rows = signed.select("set_key", F.explode("signatures").alias("signature"))
-    first = F.min("set_key").over(Window.partitionBy("signature"))
-    cells = connected_components(rows.select("set_key", first.alias("first")))
-    return cells.select(F.col("node").alias("set_key"), F.col("root").alias("cell"))
+    """Connect the sets that share a signature among their rarest: ``owner`` and ``cell``.
+
+    Partners differ in at most ``most`` shingles, and so in as many signatures.  With the
+    signatures of both in order of how many sets have them, the first one in common is
+    among the first ``most + 1`` of either.  So each set leaves out its most frequent
+    ones, down to that number; those of passages that many documents share go first.
+    """
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                rows = []
+                for owner, shingles in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns), strict=True):
+                    hashes = np.frombuffer(shingles, np.uint64)
+                    most = len(hashes) * (100 - percent) // percent
+                    for band, signed in signatures(hashes, percent):
+                        n = len(signed)
+                        rows.append((np.full(n, owner), np.full(n, band, np.int32), np.full(n, n - most - 1, np.int32), signed.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows, strict=True)], ["owner", "band", "spare", "signature"])
+
+    signed = sets.select("owner", "shingles").mapInArrow(sign, "owner long, band int, spare int, signature long")
+    together = Window.partitionBy("signature")
+    shared = signed.withColumn("n", F.count("*").over(together)).where("n > 1")
+    frequent_first = Window.partitionBy("owner", "band").orderBy(F.desc("n"), F.desc("signature"))
+    rare = shared.withColumn("place", F.row_number().over(frequent_first)).where("place > spare")
+    cells = connected_components(rare.select("owner", F.min("owner").over(together).alias("first")))
+    return cells.select(F.col("node").alias("owner"), F.col("root").alias("cell"))
 
 
 def compare_sets(keys: list[bytes], sets: list[np.ndarray], copies: np.ndarray, percent: int, across: np.ndarray | None) -> list[tuple]:
@@ -234,17 +240,18 @@ def compare_sets(keys: list[bytes], sets: list[np.ndarray], copies: np.ndarray,
     return found
 
 
-def _links(sets: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
+def _links(sets: DataFrame, cells: DataFrame, percent: int, n_tasks: int) -> DataFrame:
     """Compare within cells, block by block: (``set_key``, ``root``, ``n_links``) for each block that links a set."""
-    members = sets.join(cells, "set_key")
+    members = sets.select("set_key", "owner", "size").join(cells, "owner")
     totals = members.groupBy("cell").agg(F.count("*").alias("n"), F.sum("size").alias("shingles"))
     n_blocks = F.greatest(F.ceil(F.col("n") / BLOCK_SETS), F.ceil(F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     members = members.join(totals.select("cell", n_blocks.alias("n_blocks")), "cell")
     block = F.pmod(F.xxhash64("set_key"), F.col("n_blocks")).cast("int")
     placed = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     low, high = F.least("block", "other"), F.greatest("block", "other")
-    together = F.pmod(F.xxhash64("cell"), F.lit(4096))  # small cells share tasks
+    together = F.pmod(F.xxhash64("cell"), F.lit(n_tasks))  # small cells share tasks
     task = F.when(F.col("n_blocks") == 1, together).otherwise(F.xxhash64("cell", low, high))
+    placed = placed.select("set_key", "cell", "block", low.alias("low"), high.alias("high"), task.alias("task"))
 
     def compare(table: pa.Table) -> pa.Table:
         groups: dict[tuple, list[int]] = {}
@@ -260,7 +267,7 @@ def _links(sets: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
         keys, roots, counts = zip(*found, strict=True) if found else ((), (), ())
         return pa.table({"set_key": pa.array(keys, pa.binary()), "root": pa.array(roots, pa.binary()), "n_links": pa.array(counts, pa.int64())})
 
-    placed = placed.select("cell", "set_key", "shingles", "copies", "block", low.alias("low"), high.alias("high"), task.alias("task"))
+    placed = sets.select("set_key", "shingles", "copies").join(placed, "set_key")
     return placed.groupBy("task").applyInArrow(compare, "set_key binary, root binary, n_links long")
 
 
@@ -279,12 +286,12 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     rows = measure_sets(docs, width).checkpoint()
     classes = rows.where("size > 0").groupBy("set_key", "owner", "size", "counted").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     total = rows.agg(F.sum("counted")).first()[0] or 0
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // BUCKET_SHINGLES))
+    buckets = max(64, -(-total // BUCKET_SHINGLES))
     spare = F.floor(F.col("size") * (100 - percent) / 100)  # shingles that a set with a partner may have alone
     shared = F.coalesce("shared", F.lit(0))
     possible = classes.join(count_shared(docs, width, buckets), "owner", "left").where(shared >= F.col("counted") - spare)
-    sets = _sets_of(docs, possible.select("set_key", "first_id", "size", "copies"), width).checkpoint()
-    links = _links(sets, _cells(sets, percent), percent).checkpoint()
+    sets = _sets_of(docs, possible.select("set_key", "owner", "first_id", "size", "copies"), width).checkpoint()
+    links = _links(sets, _cells(sets, percent), percent, 4 * buckets).checkpoint()
     groups = connected_components(links.select("set_key", "root"))
     counts = links.groupBy("set_key").agg(F.sum("n_links").alias("n_links"))
     linked = groups.join(counts, groups.node == counts.set_key, "left").select("node", "root", "n_links")
@@ -305,8 +312,7 @@ def _sets_of(docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
             for part in row_slices(batch, 0):
                 hashes, offsets = shingle_sets(part.column(0), width)
                 sets = [hashes[a:b] for a, b in zip(offsets, offsets[1:], strict=False)]
-                keys = _binary(list(_keys(hashes, offsets)))
-                yield pa.RecordBatch.from_arrays([keys, _binary(sets)], ["set_key", "shingles"])
+                yield pa.RecordBatch.from_arrays([_binary(list(_keys(hashes, offsets))), _binary(sets)], ["set_key", "shingles"])
 
     first = classes.select("first_id").distinct().hint("shuffle_merge")
     texts = docs.join(first, docs.id.eqNullSafe(first.first_id), "left_semi").select("text")
