@@ -20,7 +20,7 @@ from reliachem.llm.word_hashes import SPACED, hash_words, row_slices
 from reliachem.session import ship_package
 from reliachem.sources.tables import read_table
 
-PIECES = 2048
+PIECES = 1024
 #: Classes of the share of different words, each a feature of its own.
 REPEATS = 10
 BLOCK_ROWS = 512
@@ -39,7 +39,7 @@ def text_features(column: pa.Array) -> np.ndarray:
         counts = np.zeros(PIECES, np.int64)
         for at in range(a, b - 2, 1 << 20):
             piece = data[at : min(b, at + (1 << 20) + 2)].astype(np.uint32)
-            code = (piece[:-2] * np.uint32(0x9E3779B1) ^ piece[1:-1] * np.uint32(0x85EBCA6B) ^ piece[2:] * np.uint32(0xC2B2AE35)) >> np.uint32(21)
+            code = (piece[:-2] * np.uint32(0x9E3779B1) ^ piece[1:-1] * np.uint32(0x85EBCA6B) ^ piece[2:] * np.uint32(0xC2B2AE35)) >> np.uint32(22)
             counts += np.bincount(code, minlength=PIECES)
         features[row, :PIECES] = np.sqrt(counts / max(1, b - a))
         own = np.sort(words.hashes[words.offsets[row] : words.offsets[row + 1]])
@@ -74,7 +74,7 @@ class Voters:
         return (weight @ self.labels) / weight.sum(axis=1)
 
 
-def fit_voters(labelled: DataFrame, *, sample: int = 6_000, axes: int = 64, neighbours: int = 25) -> Voters:
+def fit_voters(labelled: DataFrame, *, sample: int = 4_000, axes: int = 64, neighbours: int = 25) -> Voters:
     """Fit on at most ``sample`` rows of (``text``, ``label``), chosen by a hash of the text.
 
     Only feature vectors of that bounded sample reach the driver.  Without any row,
@@ -94,8 +94,8 @@ def fit_voters(labelled: DataFrame, *, sample: int = 6_000, axes: int = 64, neig
         return Voters(np.zeros(0), np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(0), neighbours)
     features = np.stack([np.frombuffer(r.features, np.float16) for r in rows]).astype(np.float32)
     mean = features.mean(axis=0)
-    centred = features - mean
-    _, vectors = np.linalg.eigh(centred.T @ centred)  # the right singular vectors, largest last
+    spread = features.T @ features - len(features) * np.outer(mean, mean)
+    _, vectors = np.linalg.eigh(spread)  # the right singular vectors, largest last
     voters = Voters(mean, np.ascontiguousarray(vectors[:, -axes:]).astype(np.float32), np.zeros((0, 0)), np.array([r.label for r in rows], np.float32), neighbours)
     voters.vectors = voters.project(features)
     return voters
@@ -132,7 +132,7 @@ def quality_voters(spark: SparkSession, base_dir: str) -> Voters:
     """Voters for ``labels.quality``, from documents that aren't held out; contradicting labels are averaged."""
     labels = read_table(spark, base_dir, "labels").where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.avg("quality").alias("label"))
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text").where(~held_out(F.col("doc_id")))
-    few = labels.where("label IS NOT NULL").orderBy(F.xxhash64("doc_id")).limit(6_000)
+    few = labels.where("label IS NOT NULL").orderBy(F.xxhash64("doc_id")).limit(4_000)
     return fit_voters(docs.join(few, "doc_id"))
 
 
