@@ -72,9 +72,18 @@ def duck_rows(con, sql, columns):
     return rows_of(records, columns)
 
 
+def _same(a, b):
+    """Equal, or numbers that rounding took to neighbouring last digits."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_same, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=2e-11, abs_tol=1.1e-6)
+    return a == b
+
+
 def assert_matches(df, con, sql):
     cols, got = spark_rows(df)
     want = duck_rows(con, sql, cols)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first difference:\n spark {g}\n duckdb {w}"
+        assert _same(g, w), f"first difference:\n spark {g}\n duckdb {w}"
