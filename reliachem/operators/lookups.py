@@ -22,16 +22,23 @@ JSON_SOURCE = 1
 TEXT_SOURCE = 2
 
 
-def response_value(status: Column, source: Column, body: Column) -> Column:
-    """Structure text of one response, or null when the response fails.
+def json_text(body: Column, path: str) -> Column:
+    """The string at ``path``; null if the body isn't valid JSON to its end, or holds no string there.
 
-    ``get_json_object`` returns null for a body that is not valid JSON (cut-off
-    bodies and HTML pages included) or that lacks the path.
+    Spark's JSON functions stop reading after the first value.  Inside brackets, and
+    again inside braces, whatever follows that value makes the body invalid.
     """
-    from_json = F.get_json_object(body, JSON_STRUCTURE_PATH)
+    listed = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    keyed = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(body), path, "variant"))
+    return F.when(listed.isNotNull() & keyed.isNotNull() & (kind == "STRING"), F.get_json_object(body, path))
+
+
+def response_value(status: Column, source: Column, body: Column) -> Column:
+    """Structure text of one response, or null when the response fails."""
     return (
         F.when(status != 200, F.lit(None).cast("string"))
-        .when(source == JSON_SOURCE, from_json)
+        .when(source == JSON_SOURCE, json_text(body, JSON_STRUCTURE_PATH))
         .when(source == TEXT_SOURCE, blank_to_null(body))
     )
 
