@@ -24,7 +24,7 @@ from reliachem.functions.columns import first_argmax_position, mean_pm_std_text,
 from reliachem.operators import metrics as M
 from reliachem.operators import selection as S
 from reliachem.session import new_work_dir
-from reliachem.sources.result_store import read_partitioned, write_csv, write_partitioned, write_table
+from reliachem.sources.result_store import read_runs, write_csv, write_runs, write_table
 from reliachem.sources.tables import CLASS_LABELS, read_table
 
 KEYS = M.GROUP_KEYS
@@ -320,12 +320,12 @@ def result_store_roundtrip(spark: SparkSession, sf_dir: str, out_dir: str | None
     """Save stacked predictions partitioned by run and model, then reload them."""
     stacked = stacked_test_predictions(_predictions(spark, sf_dir))
     path = f"{out_dir or new_work_dir(spark, 'result_store')}/out_of_fold_predictions"
-    write_partitioned(stacked, path, ["run_id", "model"])
+    write_runs(stacked, path, "run_id", ["model"])
     cols = [
         "run_id", "model", "repeat", "fold", "split_idx", "substance_id", "true_class",
         "predicted_class", "max_prediction_probability", "prob_class_1", "prob_class_2", "prob_class_3",
     ]
-    return read_partitioned(spark, path, like=stacked, columns=cols)
+    return read_runs(spark, path, "run_id", like=stacked, columns=cols)
 
 
 # ------------------------------------------------------ DuckDB reference queries

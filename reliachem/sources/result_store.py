@@ -7,9 +7,11 @@ executor never forces the whole upstream plan to be recomputed.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -46,11 +48,22 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -
     df.write.mode("errorifexists").partitionBy(*partition_cols).parquet(path)
 
 
-def read_partitioned(spark: SparkSession, path: str, like: DataFrame | None = None, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a partitioned store; with ``like``, restore its column types and order."""
-    df = spark.read.parquet(path)
-    if like is not None:
-        cols = list(columns or like.columns)
-        types = dict(like.dtypes)
-        df = df.select(*[df[c].cast(types[c]).alias(c) for c in cols])
-    return df
+def write_runs(df: DataFrame, path: str, run_col: str, partition_cols: Sequence[str] = ()) -> None:
+    """Add runs to a store, replacing those it already has; other runs stay as they are.
+
+    Each call writes a version of its own, and readers take every run from the newest
+    complete version that holds it.  So nothing is deleted, and a write that fails
+    leaves the store as it was.
+    """
+    df.write.mode("errorifexists").partitionBy(run_col, *partition_cols).parquet(f"{path}/version={time.time_ns()}")
+
+
+def read_runs(spark: SparkSession, path: str, run_col: str, like: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The newest rows of every run in a store, with the column types of ``like``."""
+    complete = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
+    found = complete.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(complete)
+    rows = spark.read.option("basePath", path).parquet(*[f.getPath().getParent().toString() for f in found])
+    newest = rows.groupBy(F.col(run_col).alias("newest_run")).agg(F.max("version").alias("newest_version"))
+    rows = rows.join(newest, rows[run_col].eqNullSafe(newest.newest_run) & (rows.version == newest.newest_version), "left_semi")
+    types = dict(like.dtypes)
+    return rows.select(*[rows[c].cast(types[c]).alias(c) for c in columns or like.columns])
