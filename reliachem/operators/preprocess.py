@@ -78,6 +78,23 @@ def feature_stats(imputed: DataFrame, n_features: int, keys: Sequence[str] = ("s
     )
 
 
+def imputed_feature_stats(train: DataFrame, features: Sequence[str], keys: Sequence[str] = ("split_idx",)) -> DataFrame:
+    """What :func:`feature_stats` gives once gaps are filled with the mean, in one pass over the rows with gaps.
+
+    Filling gaps with the mean changes neither mean, min nor max; it only spreads the
+    squared deviations over all rows.  A feature without any value is filled with 0.0.
+    """
+    aggs = []
+    for i, f in enumerate(features):
+        x = finite_or_null(f)
+        filled = F.stddev_pop(x) * F.sqrt(F.count(x) / F.count(F.lit(1)))
+        aggs += [c.alias(f"{s}__{i}") for s, c in (("mean", F.avg(x)), ("std", filled), ("min", F.min(x)), ("max", F.max(x)))]
+    stats = ["mean", "std", "min", "max"]
+    long = _long(train.groupBy(*keys).agg(*aggs), keys, features, stats)
+    long = long.select(*keys, "feature_idx", "feature", *[F.coalesce(s, F.lit(0.0)).alias(s) for s in stats])
+    return long.withColumn("scale", F.when(F.col("min") == F.col("max"), F.lit(1.0)).otherwise(F.col("std")))
+
+
 def stats_as_arrays(stats: DataFrame, keys: Sequence[str] = ("split_idx",)) -> DataFrame:
     """Per key: arrays of mean, scale, min and max in feature order."""
     s = F.array_sort(F.collect_list(F.struct("feature_idx", "mean", "scale", "min", "max")))

@@ -77,13 +77,8 @@ def split_imputation_means(rows: DataFrame, roles: DataFrame, features: list[str
 
 def split_feature_stats(rows: DataFrame, roles: DataFrame, features: list[str]) -> tuple[DataFrame, DataFrame]:
     """Imputation means and imputed-training statistics of every split."""
-    train = training_rows(rows, roles, features)
-    means = P.imputation_means(train, features)
-    arrays = P.means_as_array(means)
-    imputed = train.join(arrays, "split_idx").select("split_idx", P.impute_array(features).alias("imputed"))
-    stats = P.feature_stats(imputed, len(features))
-    names = means.select("split_idx", "feature_idx", "feature")
-    return means, stats.join(names, ["split_idx", "feature_idx"])
+    stats = P.imputed_feature_stats(training_rows(rows, roles, features), features)
+    return stats.select("split_idx", "feature_idx", "feature", "mean"), stats
 
 
 def training_imputation_means(spark: SparkSession, sf_dir: str) -> DataFrame:
