@@ -206,7 +206,7 @@ def similar_structure_search(spark: SparkSession, sf_dir: str, k: int = 5) -> Da
     atoms, bonds = _graph(spark, sf_dir)
     work = new_work_dir(spark, "similarity")
     fps = write_table(FP.fingerprints(FP.environment_bits(atoms, bonds)), f"{work}/fingerprints")
-    top = FP.most_similar(fps, k, fps.count())
+    top = FP.most_similar(fps, k)
     return top.select(
         F.col("query_id").alias("mol_id"),
         "rank",
