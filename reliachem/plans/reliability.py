@@ -5,7 +5,8 @@ their largest class probability and compares, per bin, the mean confidence
 with the share predicted correctly; a large gap says the confidence grades
 (High, Moderate, Low) mean less than they claim.  ``molecule_pieces`` counts
 the separate pieces of every molecule (salts, mixtures, oligomer fragments),
-which the structure checks and descriptors rely on.
+which the structure checks and descriptors rely on.  ``duplicate_leakage_metrics``
+scores test rows apart whose structure was also among the training rows.
 """
 
 from __future__ import annotations
@@ -14,7 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reliachem.operators import graph as G
+from reliachem.operators import metrics as M
 from reliachem.plans import trials as TR
+from reliachem.plans.structures import duplicate_groups
+from reliachem.session import new_work_dir
+from reliachem.sources.result_store import write_table
 from reliachem.sources.tables import read_table
 
 N_BINS = 10
@@ -55,6 +60,40 @@ def molecule_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     ).select("mol_id", "n_pieces", "largest_piece_atoms", (F.col("n_pieces") > 1).alias("multi_piece"))
 
 
+def leakage_metrics(preds: DataFrame, groups: DataFrame) -> DataFrame:
+    """Winners' test metrics per run, by whether a training row has the same structure.
+
+    ``groups`` gives each ``substance_id`` the ``group_id`` of its structure; one without
+    a group matches none.  A split trains on all substances of its run that it doesn't
+    hold out, so a group is in training if the run has more of its members than the
+    split holds out.
+    """
+    labels = M.run_labels(preds)
+    run, split = ["run_id", "group_id"], ["run_id", "split_idx", "group_id"]
+    members = preds.select("run_id", "substance_id").distinct().join(groups, "substance_id")
+    held = preds.where(F.col("role").isin("test", "validation")).select("run_id", "split_idx", "substance_id").distinct()
+    n_members = members.groupBy(run).agg(F.count(F.lit(1)).alias("n_members"))
+    n_held = held.join(groups, "substance_id").groupBy(split).agg(F.count(F.lit(1)).alias("n_held"))
+    seen = n_held.join(n_members, run).where("n_members > n_held").select(*split, F.lit(True).alias("structure_in_training"))
+    test = TR.winner_test_rows(preds, TR.winners_per_split(preds, labels))
+    test = test.join(groups, "substance_id", "left").join(seen, split, "left").fillna(False, ["structure_in_training"])
+    keys = ["run_id", "structure_in_training"]
+    counts = test.groupBy(keys).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("substance_id").alias("n_substances"),
+        F.avg((F.col("predicted_class") == F.col("true_class")).cast("double")).alias("accuracy"),
+    )
+    return counts.join(M.log_loss(test, keys, labels=labels), keys)
+
+
+def duplicate_leakage_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each run's test scores rest on structures that were trained on under another id."""
+    groups = duplicate_groups(read_table(spark, sf_dir, "atoms"), read_table(spark, sf_dir, "bonds"))
+    groups = groups.select(F.col("mol_id").alias("substance_id"), "group_id")
+    groups = write_table(groups, f"{new_work_dir(spark, 'leakage')}/groups")
+    return leakage_metrics(read_table(spark, sf_dir, "trial_predictions"), groups)
+
+
 CONFIDENCE_CALIBRATION_SQL = f"""
 WITH {TR._WINNERS_CTE},
 s AS (

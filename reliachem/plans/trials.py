@@ -328,6 +328,27 @@ def result_store_roundtrip(spark: SparkSession, sf_dir: str, out_dir: str | None
     return read_runs(spark, path, "run_id", like=stacked, columns=cols)
 
 
+def store_results(test: DataFrame, labels: DataFrame, path: str) -> None:
+    """Store runs' test rows and their metrics per split, in place of what the store has of these runs."""
+    metrics, _ = M.one_pass_metrics(test, labels, ["run_id", "split_idx"])
+    write_runs(test.drop("role"), f"{path}/results", "run_id")
+    write_runs(metrics, f"{path}/split_metrics", "run_id")
+
+
+def tuning_run_replacement(spark: SparkSession, sf_dir: str, model: str = "forest", out_dir: str | None = None) -> DataFrame:
+    """Replace the stored first-candidate results of one model's runs by their winners' results.
+
+    Other runs stay as they are.  A run for which no candidate won keeps what is stored.
+    """
+    preds, path = _predictions(spark, sf_dir), out_dir or new_work_dir(spark, "run_replacement")
+    labels = M.run_labels(preds)
+    provisional = preds.where((F.col("role") == "test") & (F.col("candidate_idx") == 0))
+    store_results(provisional, labels, path)
+    rerun = preds.where(F.col("model") == model)
+    store_results(winner_test_rows(rerun, winners_per_split(rerun, labels)).select(preds.columns), labels, path)
+    return read_runs(spark, f"{path}/results", "run_id", like=provisional.drop("role"))
+
+
 # ------------------------------------------------------ DuckDB reference queries
 
 _LABELS_CTE = """
@@ -586,3 +607,9 @@ SELECT s.run_id, s.n_steps_taken, s.stop_split_idx, s.stop_candidate_idx, b.best
        b.best_candidate_idx, coalesce(b.best_validation_loss, 'inf'::DOUBLE) AS best_validation_loss
 FROM stop_step s LEFT JOIN best_step b USING (run_id)
 """
+
+TUNING_RUN_REPLACEMENT_SQL = f"""
+WITH {_WINNERS_CTE}
+SELECT p.* EXCLUDE (role) FROM trial_predictions p JOIN best b USING (run_id, split_idx)
+WHERE p.role = 'test' AND p.candidate_idx = CASE WHEN p.model = 'forest' THEN b.best_candidate_idx ELSE 0 END
+"""

@@ -20,3 +20,23 @@ def test_a_probability_of_one_falls_in_the_last_bin(spark):
     )
     got = {r["bin"]: (r["n_rows"], r["accuracy"]) for r in R.confidence_bins(rows).collect()}
     assert got == {9: (2, 0.5), 3: (1, 1.0)}
+
+
+def test_leakage_equals_a_look_at_every_split(spark, sf_tiny):
+    from reliachem.plans import trials as TR
+    from reliachem.plans.structures import structure_duplicate_groups
+    from reliachem.sources.tables import read_table
+
+    group = {r["mol_id"]: r["group_id"] for r in structure_duplicate_groups(spark, sf_tiny).collect()}
+    preds = read_table(spark, sf_tiny, "trial_predictions").select("run_id", "split_idx", "substance_id").distinct().toPandas()
+    want = {}
+    for r in TR.stacked_test_predictions(read_table(spark, sf_tiny, "trial_predictions")).collect():
+        run = preds[preds.run_id == r["run_id"]]
+        held = set(run[run.split_idx == r["split_idx"]].substance_id)
+        trained = {group[s] for s in set(run.substance_id) - held if s in group}
+        want.setdefault((r["run_id"], group.get(r["substance_id"]) in trained), []).append(r)
+    got = {(r["run_id"], r["structure_in_training"]): r for r in R.duplicate_leakage_metrics(spark, sf_tiny).collect()}
+    assert got.keys() == want.keys()
+    for key, rows in want.items():
+        assert (got[key]["n_rows"], got[key]["n_substances"]) == (len(rows), len({r["substance_id"] for r in rows}))
+        assert got[key]["accuracy"] == pytest.approx(sum(r["predicted_class"] == r["true_class"] for r in rows) / len(rows))

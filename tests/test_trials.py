@@ -21,6 +21,7 @@ CASES = [
     (T.probability_columns, T.PROBABILITY_COLUMNS_SQL),
     (T.soft_vote, T.SOFT_VOTE_SQL),
     (T.patience_cutoff, T.PATIENCE_CUTOFF_SQL),
+    (T.tuning_run_replacement, T.TUNING_RUN_REPLACEMENT_SQL),
 ]
 
 
