@@ -1,8 +1,8 @@
 """Prepare a training corpus: five stages from raw documents to shuffled shards.
 
 Each stage takes the documents that the one before kept, and is written as Parquet
-before the next reads it.  All but the last return the columns of ``documents``; the
-last returns the place of every document copy in the shards.
+before the next reads it.  All return the columns of ``documents``; the last adds the
+place of every document copy in the shards.
 """
 
 from __future__ import annotations

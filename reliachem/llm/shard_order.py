@@ -44,42 +44,42 @@ def permute(number: Column, n_rows: int, seed: int) -> Column:
 
 
 def number_rows(rows: DataFrame) -> DataFrame:
-    """Number all rows from 0 without gaps, in the order of a hash of all columns (``row_number``).
+    """Number all rows from 0 without gaps, in the order of a hash of all columns (``__number``).
 
     Equal rows are counted before the shuffle and spread out after it, so any
     number of them is one row in between.
     """
-    columns = rows.columns
+    columns = [F.col(f"`{c}`") for c in rows.columns]
     order = F.xxhash64(*columns)
     counted = rows.groupBy(*columns).agg(F.count("*").alias("__n")).withColumn("__order", order)
     counted = counted.withColumn("__range", F.shiftrightunsigned("__order", 52).cast("int"))
-    totals = counted.groupBy("__range").agg(F.sum("__n").alias("__total"))
+    totals = rows.groupBy(F.shiftrightunsigned(order, 52).cast("int").alias("__range")).agg(F.count("*").alias("__total"))
     before = F.sum("__total").over(Window.orderBy("__range")) - F.col("__total")  # at most RANGES rows
     inside = F.sum("__n").over(Window.partitionBy("__range").orderBy("__order", *columns)) - F.col("__n")
     first = counted.withColumn("__inside", inside).join(F.broadcast(totals.select("__range", before.alias("__before"))), "__range")
     at = F.col("__before") + F.col("__inside")
-    return first.select(*columns, F.explode(F.sequence(at, at + F.col("__n") - 1)).alias("row_number"))
+    return first.select(*columns, F.explode(F.sequence(at, at + F.col("__n") - 1)).alias("__number"))
 
 
-def deal_into_shards(docs: DataFrame, n_shards: int, *, seed: int = 17, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def deal_into_shards(docs: DataFrame, n_shards: int, *, seed: int = 17) -> DataFrame:
     """Shuffle documents into ``n_shards`` shards whose row counts differ by one at most.
 
-    Returns one row per row of ``docs``: ``id_col``, ``size`` (UTF-8 bytes of the text
-    plus 1), ``text_crc32``, ``shard`` and ``slot`` (its place there, from 0 without
-    gaps).  A null text counts as empty.  Equal rows get places of their own.  The same
-    rows and seed give the same result however they are stored.
+    Returns every row of ``docs`` with all its columns, and ``shard`` and ``slot`` (its
+    place there, from 0 without gaps); columns of these names are replaced.  Equal rows
+    get places of their own.  The same rows and seed give the same result however they
+    are stored.
     """
-    text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
-    rows = docs.select(
-        F.col(f"`{id_col}`").alias(id_col), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    place = number_rows(rows).withColumn("place", permute(F.col("row_number"), docs.count(), seed))
+    rows = docs.drop("shard", "slot")
+    place = number_rows(rows).withColumn("__place", permute(F.col("__number"), docs.count(), seed))
     return place.select(
-        id_col, "size", "text_crc32", (F.col("place") % n_shards).cast("int").alias("shard"),
-        F.floor(F.col("place") / n_shards).cast("long").alias("slot"))
+        *[F.col(f"`{c}`") for c in rows.columns], (F.col("__place") % n_shards).cast("int").alias("shard"),
+        F.floor(F.col("__place") / n_shards).cast("long").alias("slot"))
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents in 16 shards of equal row counts, in shuffled order."""
+    """All documents in 16 shards of equal row counts, in shuffled order: size (UTF-8 bytes plus 1) and checksum of each text, and its place."""
     dealt = deal_into_shards(read_table(spark, base_dir, "documents"), 16)
+    text = F.coalesce("text", F.lit(""))
     return dealt.select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

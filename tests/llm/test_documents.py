@@ -95,6 +95,12 @@ def test_shards_are_even_and_repeatable(docs):
     assert deal_into_shards(docs.limit(0), 7).count() == 0
 
 
+def test_shards_hold_the_whole_documents(docs):
+    dealt = deal_into_shards(docs, 7)
+    assert dealt.columns == [*docs.columns, "shard", "slot"]
+    assert Counter(map(tuple, dealt.select(docs.columns).collect())) == Counter(map(tuple, docs.collect()))
+
+
 def test_mix_meets_targets(docs):
     docs = docs.where("text IS NULL OR length(text) < 20000")  # a text of half its source's words leaves no near mix
     mixed = mix_sources(docs, repeating_weights([3, 1, 2]), 1.5)
