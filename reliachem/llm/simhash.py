@@ -16,11 +16,14 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reliachem.session import checkpoint_root
 from reliachem.sources.tables import read_table
 
 BITS = 64
 #: Two counters of 32 bits share a long: bits k and k + 32 are summed together.
 LANES = (1 << 32) | 1
+#: Bits in which the fingerprints of near copies differ at most.
+RADIUS = 3
 
 
 def term_hashes(text: Column) -> Column:
@@ -58,24 +61,33 @@ def near_fingerprints(queries: DataFrame, rows: DataFrame, radius: int) -> DataF
     """All pairs of different fingerprints at most ``radius`` bits apart.
 
     Both tables have a column ``bits``; repeated and null values in them count once
-    and never.  Returns ``query_bits``, ``bits`` and ``distance``, each pair once.
-    Join back on the bits to get from fingerprints to texts.
+    and never.  Returns ``query_bits``, ``bits``, ``distance`` and ``n_rows`` (how many
+    of ``rows`` have these bits), each pair once.  Join back on the bits to get from
+    fingerprints to texts.
     """
     edges = [BITS * k // (radius + 2) for k in range(radius + 3)]
     blocks = [sum(1 << b for b in range(a, z)) for a, z in zip(edges, edges[1:], strict=False)]
     masks = [a | b for a, b in combinations(blocks, 2)]
-    signed = F.array(*[F.lit(m - (1 << 64) * (m >> 63)).cast("long") for m in masks])
+    signed = [F.lit(m - (1 << 64) * (m >> 63)).cast("long") for m in masks]
 
     def tables(df: DataFrame, name: str) -> DataFrame:
-        distinct = df.select(F.col("bits").alias(name)).where(F.col(name).isNotNull()).distinct()
-        each = distinct.select(name, F.posexplode(signed).alias("table", "mask"))
-        return each.select(name, "table", F.col(name).bitwiseAND(F.col("mask")).alias("key"))
+        distinct = df.select(F.col("bits").alias(name)).where(F.col(name).isNotNull()).groupBy(name).agg(F.count("*").alias("n_rows"))
+        each = distinct.select(name, "n_rows", F.posexplode(F.array(*signed)).alias("table", "mask"))
+        return each.select(name, "n_rows", "table", F.col(name).bitwiseAND(F.col("mask")).alias("key"))
 
     apart = F.col("query_bits").bitwiseXOR(F.col("bits"))
-    first = F.array_position(F.transform(signed, lambda m: apart.bitwiseAND(m) == 0), True) - 1
-    pairs = tables(queries, "query_bits").join(tables(rows, "bits"), ["table", "key"])
+    first = F.coalesce(*[F.when(apart.bitwiseAND(m) == 0, k) for k, m in enumerate(signed)])
+    pairs = tables(queries, "query_bits").drop("n_rows").join(tables(rows, "bits"), ["table", "key"])
     distance = F.bit_count(apart)
-    return pairs.where((distance <= radius) & (distance > 0) & (first == F.col("table"))).select("query_bits", "bits", distance.alias("distance"))
+    return pairs.where((distance <= radius) & (distance > 0) & (first == F.col("table"))).select(
+        "query_bits", "bits", distance.alias("distance"), "n_rows")
+
+
+def count_near(rows: DataFrame, radius: int) -> DataFrame:
+    """For each fingerprint in ``bits``, how many other rows have one at most ``radius`` bits apart, equal ones included (``n_near``)."""
+    others = near_fingerprints(rows, rows, radius).select(F.col("query_bits").alias("bits"), F.col("n_rows").alias("n"))
+    equal = rows.where(F.col("bits").isNotNull()).groupBy("bits").agg((F.count("*") - 1).alias("n"))
+    return others.groupBy("bits").agg(F.sum("n").alias("n")).union(equal).groupBy("bits").agg(F.sum("n").alias("n_near"))
 
 
 def in_order(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -110,8 +122,10 @@ def edited_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprints of all documents, and how near they stay when the last quarter of the text is replaced.
 
     The replacement is the beginning of the next document, whose own fingerprint is
-    given as a measure of texts that have nothing to do with each other.
+    given as a measure of texts that have nothing to do with each other.  ``n_near``
+    counts the other documents, anywhere in the corpus, at most ``RADIUS`` bits away.
     """
+    checkpoint_root(spark)
     placed = in_order(read_table(spark, base_dir, "documents"), "doc_id", "text")
     n_chars = F.char_length("text")
     quarter = F.floor(n_chars / 4).cast("int")
@@ -123,10 +137,11 @@ def edited_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     marked = fingerprints(texts.withColumn("digest", digest), ["part", "place", "id", "edited", "n_chars", "digest"])
     rows = marked.groupBy("part", "place", "id").agg(
         F.max(F.when(~F.col("edited"), F.col("n_chars"))).alias("n_chars"), F.max("digest").alias("edited_sha256"),
-        F.max(F.when(~F.col("edited"), F.col("bits"))).alias("bits"), F.max(F.when(F.col("edited"), F.col("bits"))).alias("edited_bits"))
+        F.max(F.when(~F.col("edited"), F.col("bits"))).alias("bits"), F.max(F.when(F.col("edited"), F.col("bits"))).alias("edited_bits")).checkpoint()
+    near = count_near(rows, RADIUS)
     after = F.lead("bits").over(Window.partitionBy("part").orderBy("place"))
-    rows = follow(rows.withColumn("next_bits", after), "bits", "next_bits")
+    rows = follow(rows.withColumn("next_bits", after), "bits", "next_bits").join(near, "bits")
     as_text = [F.lpad(F.hex(c), 16, "0").alias(n) for c, n in (("bits", "fingerprint"), ("edited_bits", "edited_fingerprint"))]
     return rows.select(
         F.col("id").alias("doc_id"), "n_chars", "edited_sha256", *as_text, likeness(F.col("bits"), F.col("edited_bits")).alias("near_edited"),
-        likeness(F.col("bits"), F.col("next_bits")).alias("near_next"))
+        likeness(F.col("bits"), F.col("next_bits")).alias("near_next"), "n_near")

@@ -13,7 +13,7 @@ from reliachem.llm.jaccard_join import near_duplicate_groups
 from reliachem.llm.mixing import mix_sources, repeat_documents, repeating_weights
 from reliachem.llm.quality_vote import fit_voters, score_documents
 from reliachem.llm.shard_order import deal_into_shards
-from reliachem.llm.simhash import fingerprints, near_fingerprints
+from reliachem.llm.simhash import count_near, edited_documents, fingerprints, near_fingerprints
 from reliachem.llm.token_counts import count_tokens, read_cache, token_counter
 
 SCHEMA = "doc_id long, text string, source string, size string, shingles int"
@@ -138,6 +138,15 @@ def test_fingerprint_search_finds_all_within_radius(spark):
     assert len(got) == len(want) and set(got) == want
 
 
+def test_near_documents_are_counted_across_the_corpus(spark, sf_tiny):
+    table = spark.createDataFrame([(b,) for b in (0, 0, 1, 7, 15, -1, None)], "bits long")
+    assert {r.bits: r.n_near for r in count_near(table, 3).collect()} == {0: 3, 1: 4, 7: 4, 15: 2, -1: 0}
+    rows = edited_documents(spark, sf_tiny).collect()
+    bits = [int(r.fingerprint, 16) for r in rows]
+    assert [r.n_near for r in rows] == [sum((a ^ b).bit_count() <= 3 for b in bits) - 1 for a in bits]
+    assert any(r.n_near for r in rows)
+
+
 def test_equal_texts_have_equal_fingerprints(spark):
     rows = [(1, "a b c d"), (2, "a b  c d"), (3, ""), (4, None), (5, "other words here")]
     bits = {r.id: r.bits for r in fingerprints(spark.createDataFrame(rows, "id int, text string"), ["id"]).collect()}
