@@ -29,7 +29,7 @@ NAMES = ("password", "passwd", "secret", "token", "api")
 ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-ACCOUNT = re.compile(r"""(?ai:\b(?:client_?id|user_?name|user|login|account|key_?id))["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]{3,})""")
+ACCOUNT = re.compile(r"""(?ai:(?<![a-z0-9])(?:client_?id|user_?name|user|login|account|key_?id))["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]{3,})""")
 OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[^\s]*[a-z])(?=[^\s]*[A-Z])(?=[^\s]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}")
 ENDPOINT = re.compile(r"""(?ai:\b(?:https?|ftps?|ssh|amqps?|postgres(?:ql)?|mysql|mongodb|redis|s3))://[^\s"'<>]+""")
 BLANK = re.compile(r"\n[ \t\r]*\n")
@@ -46,17 +46,20 @@ def plain_secrets(text: str) -> list[Span]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
-def _reaches(part: Span, others: list[Span], starts: list[int], scope: tuple[int, int], reach: int) -> bool:
-    """Whether the interval of any of ``others`` (by start) reaches the part within its scope."""
-    low, high = max(scope[0], part[1] - reach), min(scope[1], part[2] + reach)
-    near = range(bisect_left(starts, low), bisect_right(starts, high))
-    return any(others[i][2] <= part[1] or others[i][1] >= part[2] for i in near)
+def _reaches(part: Span, starts: list[int], ends: list[int], scope: tuple[int, int], reach: int) -> bool:
+    """Whether the interval of any other span reaches the part within its scope, given their sorted starts and ends.
+
+    Spans that overlap the part don't count.  No span crosses the end of a scope.
+    """
+    before = bisect_left(ends, max(scope[0] + 1, part[1] - reach))
+    after = bisect_left(starts, part[2])
+    return before < bisect_right(ends, part[1]) or after < bisect_right(starts, min(scope[1], part[2] + reach))
 
 
 def linked_parts(text: str, plain: list[Span], reach: int) -> list[Span]:
     """Weak parts with their complement close by: accounts with a secret, opaque values with an identifier, endpoints with both."""
     accounts = [("account", *m.span()) for m in ACCOUNT.finditer(text)]
-    identifiers = sorted([*accounts, *(s for s in plain if s[0] == "access")], key=lambda s: s[1])
+    identifiers = [*accounts, *(s for s in plain if s[0] == "access")]
     if not identifiers:
         return []
     covered = sorted(plain, key=lambda s: s[1])
@@ -67,17 +70,17 @@ def linked_parts(text: str, plain: list[Span], reach: int) -> list[Span]:
         return not (at >= 0 and covered[at][2] > span[1]) and not (at + 1 < len(ends) and ends[at + 1] < span[2])
 
     opaque = [s for s in (("opaque", *m.span()) for m in OPAQUE.finditer(text)) if is_new(s)]
-    secrets = sorted([*opaque, *(s for s in plain if s[0] != "access")], key=lambda s: s[1])
+    secrets = [*opaque, *(s for s in plain if s[0] != "access")]
     if not secrets:
         return []
     blanks = [0, *(m.start() for m in BLANK.finditer(text)), len(text)]
-    id_starts, secret_starts = [s[1] for s in identifiers], [s[1] for s in secrets]
+    of_identifiers, of_secrets = ([sorted(s[k] for s in spans) for k in (1, 2)] for spans in (identifiers, secrets))
     found = []
     for part in [*accounts, *opaque, *(("endpoint", *m.span()) for m in ENDPOINT.finditer(text))]:
         at = bisect_right(blanks, part[1])
         scope = blanks[at - 1], blanks[min(at, len(blanks) - 1)]
-        needs = [] if part[0] == "opaque" else [(secrets, secret_starts)]
-        needs += [] if part[0] == "account" else [(identifiers, id_starts)]
+        needs = [] if part[0] == "opaque" else [of_secrets]
+        needs += [] if part[0] == "account" else [of_identifiers]
         if all(_reaches(part, *need, scope, reach) for need in needs):
             found.append(part)
     return found
@@ -88,8 +91,8 @@ def find_credentials(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
     Returns one row per row of ``docs``: ``id_col`` and ``spans``, an array of ``kind``,
     ``start`` and ``end`` (code points, end exclusive) by start, then in the order of
-    ``KINDS``.  Weak parts count when their complement begins at most ``reach`` characters
-    away in the same scope.  Null and empty texts have no spans.
+    ``KINDS``.  Weak parts count when their complement is at most ``reach`` characters
+    away in the same scope, from the end of one to the start of the other.  Null and empty texts have no spans.
     """
     ship_package(docs.sparkSession)
     order = {kind: i for i, kind in enumerate(KINDS)}

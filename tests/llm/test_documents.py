@@ -161,6 +161,16 @@ def test_weak_credentials_need_their_complement(spark):
     assert found == {1: ["account", "opaque", "endpoint"], 2: [], 3: [], 4: [], 5: ["assign"]}
 
 
+def test_weak_credentials_reach_past_long_secrets_and_name_prefixes(spark):
+    # Made-up credentials for this test.
+    value, long = "Zx81hQmP0aLr7vTq2WnE4sYd", "aB3" * 100
+    rows = [
+        (1, f"token={long}\nclient_id=robot"), (2, f"OAUTH_CLIENT_ID=robot\nkey {value}"), (3, f"token={long}{' x' * 101}\nclient_id=robot"),
+        (4, f"token={long}\n\nclient_id=robot"), (5, f"superuser=robot\nkey {value}"), (6, f"DB_USER=robot\nDB_PASSWORD=abcdef1\nhttps://db.example.com/x")]
+    found = {r.doc_id: [s.kind for s in r.spans] for r in find_credentials(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert found == {1: ["assign", "account"], 2: ["account", "opaque"], 3: ["assign"], 4: ["assign"], 5: [], 6: ["account", "assign", "endpoint"]}
+
+
 def test_quality_votes_separate_held_out_texts(spark):
     rng = random.Random(2)
     say = lambda good: " ".join(f"{rng.choice(['the', 'of', 'and', 'word'])}{'' if good else rng.choice(['***', '%%%'])}" for _ in range(40))
