@@ -35,7 +35,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"), result_col="__benchmark")
-    return found.where(F.size("__benchmark.items") == 0).select(docs.columns)
+    return found.where(F.size("__benchmark.hit_spans") == 0).select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -90,15 +90,14 @@ def find_contamination(
     inside any occurrence of a window, as [start, end) runs that don't touch) and
     ``items`` (sorted names of the items with occurring windows).  A column of
     that name is replaced.  A null or empty text has no words and no hits; items
-    without words or without a name are never found; repeated rows each get their
-    own result.
+    without words are never found; those without a name have hits, but aren't
+    listed; repeated rows each get their own result.
     """
     spark = docs.sparkSession
     ship_package(spark)
     keep = [c for c in (docs.columns if keep is None else keep) if c != result_col]
     found = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text_col}`").cast("string").alias("__text"))
-    named = items.where(F.col(item_col).isNotNull())
-    windows = benchmark_windows(named, item_col, item_text_col, window).withColumn("block", F.lit(0))
+    windows = benchmark_windows(items, item_col, item_text_col, window).withColumn("block", F.lit(0))
     n_blocks = -(-windows.count() // block_windows)
     if n_blocks > 1:
         windows = windows.withColumn("block", F.pmod(F.xxhash64("words"), F.lit(n_blocks)))

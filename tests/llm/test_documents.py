@@ -67,9 +67,9 @@ def test_near_duplicates_of_no_rows(docs):
 @pytest.mark.parametrize("block_windows", [1_000, 40])
 def test_contamination_matches_window_search(spark, docs, block_windows):
     texts = [r.text for r in docs.collect() if r.text and len(r.text) > 100]
-    items = [("i1", " ".join(texts[0].split()[3:25])), ("i2", " ".join(texts[5].split()[:12])), ("i3", "one two"), ("i4", ""), (None, texts[1]), ("i5", None), ("i1", texts[0])]
+    items = [("i1", " ".join(texts[0].split()[3:25])), ("i2", " ".join(texts[5].split()[:12])), ("i3", "one two"), ("i4", ""), (None, texts[1]), (None, "alone here"), ("i5", None), ("i1", texts[0])]
     cut = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
-    windows = {(n, tuple(w[k : k + 10])) for n, t in items if n for w in [cut(t)] if w for k in range(max(1, len(w) - 9))}
+    windows = {(n, tuple(w[k : k + 10])) for n, t in items for w in [cut(t)] if w for k in range(max(1, len(w) - 9))}
     want = []
     for r in docs.collect():
         words, hit, names = cut(r.text), set(), set()
@@ -78,10 +78,11 @@ def test_contamination_matches_window_search(spark, docs, block_windows):
                 if tuple(words[k : k + len(window)]) == window:
                     hit.update(range(k, k + len(window)))
                     names.add(name)
-        want.append((r.doc_id, len(words), len(hit), sorted(names)))
+        want.append((r.doc_id, len(words), len(hit), sorted(names - {None})))
     found = find_contamination(docs, spark.createDataFrame(items, "item_id string, text string"), keep=["doc_id"], block_windows=block_windows)
     got = [(r.doc_id, c.n_words, sum(b - a for a, b in c.hit_spans), c["items"]) for r in found.collect() for c in [r.contamination]]
     assert sorted(got, key=str) == sorted(want, key=str)
+    assert any(n_hit and not names for _, _, n_hit, names in got)  # passages of the item without a name
 
 
 def test_shards_are_even_and_repeatable(docs):
