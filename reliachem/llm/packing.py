@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -32,6 +34,7 @@ from reliachem.sources.tables import read_table
 RANK_PARTS = 1024
 
 
+@lru_cache(maxsize=1)  # a worker keeps its words from task to task
 def text_encoder(content: bytes) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
     """Encode texts as the tokenizer file says, without tokens that mark begin or end.
 
@@ -59,8 +62,12 @@ def text_encoder(content: bytes) -> Callable[[list[str]], tuple[np.ndarray, np.n
     pattern = regex.compile(steps[0]["pattern"]["Regex"])
     by_word = Tokenizer.from_str(json.dumps(about | {"normalizer": None, "added_tokens": []}))
     special = [x["content"] for x in about.get("added_tokens", [])]
-    normal = tokenizer.normalizer.normalize_str
-    words = WordIds(lambda t: pattern.findall(t.lower() if t.isascii() else normal(t)), lambda new: encode_joined(by_word, new, " "))
+
+    def cut(text: str) -> list[str]:
+        plain = unicodedata.is_normalized("NFC", text) and "Σ" not in text  # whose lower case depends on its place
+        return pattern.findall(text.lower() if plain else tokenizer.normalizer.normalize_str(text))
+
+    words = WordIds(cut, lambda new: encode_joined(by_word, new, " "))
 
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if any(s in t for t in texts for s in special):

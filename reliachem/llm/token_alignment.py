@@ -15,6 +15,7 @@ import hashlib
 import json
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,7 @@ class ByteTokenizer:
         return gather(self.bytes, self.starts[ids], self.lengths[ids])
 
 
+@lru_cache(maxsize=1)  # a worker keeps its words from task to task
 def byte_level_tokenizer(content: bytes) -> ByteTokenizer:
     """A byte-level BPE tokenizer with the standard split; special tokens in texts are plain text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
@@ -79,6 +81,7 @@ def byte_level_tokenizer(content: bytes) -> ByteTokenizer:
     return ByteTokenizer(WordIds(SPLIT.findall, encode), entries)
 
 
+@lru_cache(maxsize=1)
 def piece_tokenizer(content: bytes) -> ByteTokenizer:
     """A sentencepiece BPE tokenizer with byte fallback, for texts that already begin with their space."""
     import sentencepiece

@@ -1,7 +1,7 @@
-"""Token ids of whole texts, with each different word encoded once per task.
+"""Token ids of whole texts, with each different word encoded once per worker.
 
 Byte-pair tokenizers first cut a text into words that no token crosses.  Words repeat
-far more often than texts, so a task remembers their ids and only looks them up.
+far more often than texts, so a worker remembers their ids and only looks them up.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ class WordIds:
     After ``most`` different words, memory starts anew.
     """
 
-    def __init__(self, cut: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable], most: int = 500_000):
+    def __init__(self, cut: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable], most: int = 300_000):
         self.cut, self.encode, self.most = cut, encode, most
         self.forget()
 
