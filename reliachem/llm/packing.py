@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from reliachem.llm.packing_plan import plan_sequences
 from reliachem.llm.word_hashes import row_slices
-from reliachem.llm.word_ids import WordIds, encode_joined
+from reliachem.llm.word_ids import Coded, WordIds, encode_joined, in_a_row
 from reliachem.operators.ranking import bucketed_rank
 from reliachem.session import new_work_dir, ship_package
 from reliachem.sources.result_store import write_table
@@ -32,13 +33,15 @@ from reliachem.sources.tables import read_table
 
 #: Parts that the pieces of one length are ranked in, side by side.
 RANK_PARTS = 1024
+#: Characters that Python takes for white space and the tokenizer doesn't.
+SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
 @lru_cache(maxsize=1)  # a worker keeps its words from task to task
-def text_encoder(content: bytes) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+def text_encoder(content: bytes) -> Callable[[list[str]], Coded]:
     """Encode texts as the tokenizer file says, without tokens that mark begin or end.
 
-    Returns all ids in a row, and where each text's begin.  If the file splits words off
+    If the file splits words off
     by one pattern and drops the rest, words are encoded once each; texts that hold a
     special token go whole, as do all texts of other tokenizers.
     """
@@ -50,9 +53,8 @@ def text_encoder(content: bytes) -> Callable[[list[str]], tuple[np.ndarray, np.n
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def whole(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.array(x.ids, np.int64) for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
-        return np.concatenate([np.empty(0, np.int64), *ids]), np.cumsum([0, *map(len, ids)])
+    def whole(texts: list[str]) -> Coded:
+        return in_a_row(x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False))
 
     steps = (about.get("pre_tokenizer") or {}).get("pretokenizers", [])
     normalizers = [x["type"] for x in (about.get("normalizer") or {}).get("normalizers", [])]
@@ -63,17 +65,21 @@ def text_encoder(content: bytes) -> Callable[[list[str]], tuple[np.ndarray, np.n
     by_word = Tokenizer.from_str(json.dumps(about | {"normalizer": None, "added_tokens": []}))
     special = [x["content"] for x in about.get("added_tokens", [])]
 
+    words = WordIds(pattern.findall, lambda new: encode_joined(by_word, new, " "))
+
     def cut(text: str) -> list[str]:
-        plain = unicodedata.is_normalized("NFC", text) and "Σ" not in text  # whose lower case depends on its place
-        return pattern.findall(text.lower() if plain else tokenizer.normalizer.normalize_str(text))
+        """Runs between white space, as the file wants them written; no word crosses it."""
+        plain = text.isascii() or unicodedata.is_normalized("NFC", text) and "Σ" not in text  # whose lower case depends on its place
+        text = text.lower() if plain else tokenizer.normalizer.normalize_str(text)
+        return text.split() if not SEPARATORS.search(text) else text.split(" ")
 
-    words = WordIds(cut, lambda new: encode_joined(by_word, new, " "))
+    runs = WordIds(cut, words)
 
-    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(texts: list[str]) -> Coded:
         if any(s in t for t in texts for s in special):
-            parts = [whole([t]) if any(s in t for s in special) else words([t]) for t in texts]
+            parts = [whole([t]) if any(s in t for s in special) else runs([t]) for t in texts]
             return np.concatenate([ids for ids, _ in parts]), np.cumsum([0, *(len(ids) for ids, _ in parts)])
-        return words(texts)
+        return runs(texts)
 
     return encode
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reliachem.llm.word_hashes import distinct, row_slices
-from reliachem.llm.word_ids import WordIds, encode_joined, gather
+from reliachem.llm.word_ids import Coded, WordIds, encode_joined, gather, in_a_row
 from reliachem.session import new_work_dir, ship_package
 from reliachem.sources.result_store import write_table
 from reliachem.sources.tables import read_table
@@ -40,7 +40,7 @@ SPACED = regex.compile(r" +[^ ]*")
 class ByteTokenizer:
     """Encodes texts into ids whose bytes are known."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], entries: list[bytes]):
+    def __init__(self, encode: Callable[[list[str]], Coded], entries: list[bytes]):
         self.encode = encode
         self.lengths = np.array([len(x) for x in entries], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
@@ -65,11 +65,15 @@ def byte_level_tokenizer(content: bytes) -> ByteTokenizer:
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = True
 
-    def encode(words: list[str]) -> list:
-        spaced = [w[0] == " " and not w.isspace() for w in words]
-        joined = iter(encode_joined(tokenizer, [w for w, s in zip(words, spaced, strict=True) if s], ""))
-        alone = iter(tokenizer.encode_batch([w for w, s in zip(words, spaced, strict=True) if not s], add_special_tokens=False))
-        return [next(joined) if s else next(alone).ids for s in spaced]
+    def encode(words: list[str]) -> Coded:
+        """Words behind a space go together, as the tokenizer cuts before each space; the others go alone."""
+        spaced = np.array([w[0] == " " and not w.isspace() for w in words], bool)
+        order = np.concatenate([np.flatnonzero(spaced), np.flatnonzero(~spaced)])
+        joined = encode_joined(tokenizer, [words[i] for i in np.flatnonzero(spaced)], "")
+        alone = in_a_row(x.ids for x in tokenizer.encode_batch([words[i] for i in np.flatnonzero(~spaced)], add_special_tokens=False))
+        ids, lengths = np.concatenate([joined[0], alone[0]]), np.concatenate([np.diff(joined[1]), np.diff(alone[1])])
+        back = np.argsort(order)
+        return gather(ids, (np.cumsum(lengths) - lengths)[back], lengths[back]), np.concatenate([[0], np.cumsum(lengths[back])])
 
     # Printable bytes are written as themselves, the others as the characters from 256 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -90,9 +94,9 @@ def piece_tokenizer(content: bytes) -> ByteTokenizer:
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
     entries = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
 
-    def encode(words: list[str]) -> list:
+    def encode(words: list[str]) -> Coded:
         """The model puts a space before each word that isn't empty, so take one off."""
-        return [ids or [model.piece_to_id("▁")] for ids in model.encode([w[1:] for w in words], num_threads=1)]
+        return in_a_row(ids or [model.piece_to_id("▁")] for ids in model.encode([w[1:] for w in words], num_threads=1))
 
     crossing = any(regex.search("[^▁]▁", p) for p in pieces)  # tokens that reach from word to word
     return ByteTokenizer(WordIds((lambda t: [t] if t else []) if crossing else SPACED.findall, encode), entries)

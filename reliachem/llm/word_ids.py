@@ -12,12 +12,28 @@ from itertools import chain
 import numpy as np
 
 
+#: The ids of all texts or words in a row, and where each one's begin (and the last ends).
+Coded = tuple[np.ndarray, np.ndarray]
+
+
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Runs of ``values``, one behind another."""
     before = np.cumsum(lengths) - lengths
     return values[np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))]
 
 
+class Numbers(dict):
+    """Gives each new word the next number, and lists it."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        number = self[word] = len(self)
+        return number
+
+
 class WordIds:
     """Encodes texts word by word.
 
@@ -25,42 +41,50 @@ class WordIds:
     After ``most`` different words, memory starts anew.
     """
 
-    def __init__(self, cut: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable], most: int = 300_000):
+    def __init__(self, cut: Callable[[str], list[str]], encode: Callable[[list[str]], Coded], most: int = 500_000):
         self.cut, self.encode, self.most = cut, encode, most
         self.forget()
 
     def forget(self) -> None:
-        self.place: dict[str, int] = {}
+        self.numbers = Numbers()
         self.ids, self.starts, self.lengths = (np.empty(0, np.int64) for _ in range(3))
 
-    def learn(self, words: list[str]) -> None:
-        new = [np.asarray(x, np.int64) for x in self.encode(words)]
-        lengths = np.array([len(x) for x in new], np.int64)
-        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words)), strict=True))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, *new])
+    def learn(self) -> None:
+        ids, at = self.encode(self.numbers.new)
+        self.starts = np.concatenate([self.starts, len(self.ids) + at[:-1]])
+        self.lengths = np.concatenate([self.lengths, np.diff(at)])
+        self.ids = np.concatenate([self.ids, ids])
+        self.numbers.new = []
 
-    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and where each text's begin (and the last ends)."""
-        cut = [self.cut(t) for t in texts]
-        if len(self.place) > self.most:
+    def __call__(self, texts: list[str]) -> Coded:
+        if len(self.numbers) > self.most:
             self.forget()
-        if new := list(set(chain.from_iterable(cut)).difference(self.place)):
-            self.learn(new)
+        cut = [self.cut(t) for t in texts]
         n_words = np.cumsum([0, *map(len, cut)])
-        words = np.fromiter(map(self.place.__getitem__, chain.from_iterable(cut)), np.int64, int(n_words[-1]))
+        words = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(cut)), np.int64, int(n_words[-1]))
+        if self.numbers.new:
+            self.learn()
         lengths = self.lengths[words]
         return gather(self.ids, self.starts[words], lengths), np.concatenate([[0], np.cumsum(lengths)])[n_words]
 
 
-def encode_joined(tokenizer, words: list[str], between: str) -> list:
+def in_a_row(coded: Iterable[list[int]]) -> Coded:
+    """Lists of ids, one behind another."""
+    coded = list(coded)
+    at = np.cumsum([0, *map(len, coded)])
+    return np.fromiter(chain.from_iterable(coded), np.int64, int(at[-1])), at
+
+
+def encode_joined(tokenizer, words: list[str], between: str) -> Coded:
     """Ids of words that the tokenizer cuts apart again when they stand in one text, many at a time."""
-    found: list = []
+    ids, lengths = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for at in range(0, len(words), 1000):
         part = words[at : at + 1000]
         coded = tokenizer.encode(between.join(part), add_special_tokens=False)
-        cuts = np.flatnonzero(np.diff(np.array(coded.word_ids, np.int64))) + 1
-        ids = np.split(np.array(coded.ids, np.int64), cuts)
-        found += ids if len(ids) == len(part) else [x.ids for x in tokenizer.encode_batch(part, add_special_tokens=False)]
-    return found
+        n_ids = np.bincount(np.array(coded.word_ids, np.int64))
+        found = (np.array(coded.ids, np.int64), np.cumsum([0, *n_ids]))
+        if len(n_ids) != len(part) or not n_ids.all():
+            found = in_a_row(x.ids for x in tokenizer.encode_batch(part, add_special_tokens=False))
+        ids.append(found[0])
+        lengths.append(np.diff(found[1]))
+    return np.concatenate(ids), np.concatenate([[0], np.cumsum(np.concatenate(lengths))])
