@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reliachem.llm.word_hashes import distinct, row_slices
+from reliachem.llm.word_hashes import row_slices
 from reliachem.llm.word_ids import Coded, WordIds, encode_joined, gather, in_a_row
 from reliachem.session import new_work_dir, ship_package
 from reliachem.sources.result_store import write_table
@@ -121,7 +121,8 @@ def shared_cuts(a: np.ndarray, b: np.ndarray, low: np.ndarray, high: np.ndarray)
             left, at = left[inside], at[inside]
         hit = cut >= 0
         found.append(cut[hit])
-        low, high = np.concatenate([low, cut[hit] + 1]), np.concatenate([middle, high[hit]])
+        # Both halves, in order; nothing is left behind a middle from which no cut was found.
+        low, high = np.stack([low, np.where(hit, cut + 1, high)], 1).ravel(), np.stack([middle, high], 1).ravel()
         low, high = low[low < high], high[low < high]
     return np.sort(np.concatenate(found))
 
@@ -168,9 +169,11 @@ def align_batch(texts: list[str | None], first: ByteTokenizer, second: ByteToken
         "groups": ["".join(signed[x:y])[:-1] for x, y in zip(both.tolist(), both[1:].tolist(), strict=False)],
     }
     # Each stretch between two ends of either side is where one token of each overlap.
-    stops = distinct(np.concatenate([a_end, b_end]))
-    keys = a[np.searchsorted(a_end, stops)] << 32 | b[np.searchsorted(b_end, stops)]
-    text = np.searchsorted(ends[1:], stops)
+    a_ends, b_ends = np.zeros((2, len(want) + 1), bool)
+    a_ends[a_end], b_ends[b_end] = True, True
+    stops = np.flatnonzero(a_ends | b_ends)
+    keys = a[np.cumsum(a_ends)[stops - 1]] << 32 | b[np.cumsum(b_ends)[stops - 1]]
+    text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(stops, ends, "right")))
     pairs, pair = np.unique(keys, return_inverse=True)
     linked, times = np.unique(text * len(pairs) + pair, return_counts=True)
     text, pair = np.divmod(linked, max(1, len(pairs)))

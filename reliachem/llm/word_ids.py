@@ -7,7 +7,7 @@ far more often than texts, so a worker remembers their ids and only looks them u
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 
@@ -25,7 +25,8 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 class Numbers(dict):
     """Gives each new word the next number, and lists it."""
 
-    def __init__(self):
+    def __init__(self, known: Iterable = ()):
+        super().__init__(known)
         self.new: list[str] = []
 
     def __missing__(self, word: str) -> int:
@@ -38,17 +39,19 @@ class WordIds:
     """Encodes texts word by word.
 
     ``cut`` gives the words of a text, and ``encode`` the ids of each of a list of words.
-    After ``most`` different words, memory starts anew.
+    After ``most`` different words, the later half is forgotten: common words come early.
     """
 
     def __init__(self, cut: Callable[[str], list[str]], encode: Callable[[list[str]], Coded], most: int = 500_000):
         self.cut, self.encode, self.most = cut, encode, most
-        self.forget()
-
-    def forget(self) -> None:
         self.numbers = Numbers()
         self.ids, self.starts, self.lengths = (np.empty(0, np.int64) for _ in range(3))
 
+    def forget(self) -> None:
+        half = self.most // 2
+        self.numbers = Numbers(islice(self.numbers.items(), half))
+        self.ids, self.starts, self.lengths = self.ids[: self.starts[half]].copy(), self.starts[:half].copy(), self.lengths[:half].copy()
+
     def learn(self) -> None:
         ids, at = self.encode(self.numbers.new)
         self.starts = np.concatenate([self.starts, len(self.ids) + at[:-1]])
