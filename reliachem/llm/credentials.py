@@ -30,7 +30,8 @@ ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 ACCOUNT = re.compile(r"""(?ai:(?<![a-z0-9])(?:client_?id|user_?name|user|login|account|key_?id))["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]{3,})""")
-OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[^\s]*[a-z])(?=[^\s]*[A-Z])(?=[^\s]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}")
+OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
+MIXED = [re.compile(x) for x in ("[a-z]", "[A-Z]", "[0-9]")]
 ENDPOINT = re.compile(r"""(?ai:\b(?:https?|ftps?|ssh|amqps?|postgres(?:ql)?|mysql|mongodb|redis|s3))://[^\s"'<>]+""")
 BLANK = re.compile(r"\n[ \t\r]*\n")
 
@@ -69,7 +70,8 @@ def linked_parts(text: str, plain: list[Span], reach: int) -> list[Span]:
         at = bisect_right(ends, span[1]) - 1
         return not (at >= 0 and covered[at][2] > span[1]) and not (at + 1 < len(ends) and ends[at + 1] < span[2])
 
-    opaque = [s for s in (("opaque", *m.span()) for m in OPAQUE.finditer(text)) if is_new(s)]
+    mixed = (m for m in OPAQUE.finditer(text) if all(kind.search(m[0]) for kind in MIXED))
+    opaque = [s for s in (("opaque", *m.span()) for m in mixed) if is_new(s)]
     secrets = [*opaque, *(s for s in plain if s[0] != "access")]
     if not secrets:
         return []

@@ -2,8 +2,9 @@
 
 A source's target divided by its size says how often each of its documents is expected
 in the mix.  The whole part is certain.  For the rest, documents are ranked by
-their random odds divided by their inclusion odds, and taken in this order until the
-source's target is used up; one more document closes the gap as well as any can.
+their random odds divided by their inclusion odds, and taken in this order.  One that
+doesn't fit what is left of the source's target is passed over, and the order goes on
+behind it; in the end, one more document closes the gap as well as any can.
 """
 
 from __future__ import annotations
@@ -69,27 +70,40 @@ def mix_sources(
     ranked = rows.join(sources, F.col("source").eqNullSafe(F.col("of"))).withColumn("random", random).withColumn("chance", chance)
     ranked = ranked.withColumn("rank", F.col("random") / (1 - F.col("random")) / (F.col("chance") / (1 - F.col("chance"))))
     ranked = ranked.withColumn("step", F.floor(STEPS * F.col("rank") / (1 + F.col("rank")))).drop("of", "random", "chance", "weighed", "priority")
-
-    steps = ranked.groupBy("source", "step").agg(F.sum("size").alias("words"))
-    before = F.sum("words").over(Window.partitionBy("source").orderBy("step")) - F.col("words")
-    steps = steps.select(F.col("source").alias("of"), F.col("step").alias("at"), before.alias("before"))
-    inside = F.sum("size").over(
-        Window.partitionBy("source", "step").orderBy("rank", "id", "text_hash").rowsBetween(Window.unboundedPreceding, 0))
-    ranked = ranked.withColumn("inside", inside).join(steps, F.col("source").eqNullSafe(F.col("of")) & (F.col("step") == F.col("at")))
-    ranked = ranked.withColumn("upto", F.col("before") + F.col("inside")).drop("of", "at", "before", "inside", "step", "rank").checkpoint()
-
-    taken = F.col("upto") <= F.col("rest")
-    gaps = ranked.groupBy("source").agg((F.first("rest") - F.coalesce(F.max(F.when(taken, F.col("upto"))), F.lit(0))).alias("gap"))
-    gaps = gaps.select(F.col("source").alias("of"), "gap")
-    left = ranked.where(~taken & (F.col("size") > 0)).join(gaps, F.col("source").eqNullSafe(F.col("of")))
-    closing = left.where(F.abs(F.col("gap") - F.col("size")) < F.col("gap")).groupBy("of").agg(
-        F.min(F.struct(F.abs(F.col("gap") - F.col("size")), F.col("upto"))).getField("upto").alias("closing"))
+    ranked = ranked.withColumn("extra", F.lit(False)).withColumn("gap", F.col("rest")).checkpoint()
+
+    fits = ~F.col("extra") & (F.col("size") > 0) & (F.col("size") <= F.col("gap"))
+    while not ranked.where(fits).isEmpty():  # the first in order always fits, so each turn takes some
+        ranked = _take_in_order(ranked, fits).checkpoint()
+    nearest = F.abs(F.col("gap") - F.col("size"))
+    closing = ranked.where(~F.col("extra") & (F.col("size") > 0) & (nearest < F.col("gap"))).groupBy("source").agg(
+        F.min(F.struct(nearest, "rank", "id", "text_hash")).alias("closing")).select(F.col("source").alias("of"), "closing")
     chosen = ranked.join(closing, F.col("source").eqNullSafe(F.col("of")), "left")
-    extra = (F.col("size") > 0) & (taken | F.coalesce(F.col("upto") == F.col("closing"), F.lit(False)))
+    last = F.coalesce(F.struct("rank", "id", "text_hash").eqNullSafe(F.struct("closing.rank", "closing.id", "closing.text_hash")), F.lit(False))
+    extra = F.col("extra") | (F.col("closing").isNotNull() & last & (F.col("size") > 0))
     return chosen.select(
         F.col("id").alias(id_col), "text_hash", "size", "source_size", "target", (F.col("whole") + extra.cast("long")).alias("copies"))
 
 
+def _take_in_order(ranked: DataFrame, fits: Column) -> DataFrame:
+    """Of the rows that fit, mark those as ``extra`` that come before a source's ``gap`` is full, and lower the gap."""
+    size = F.when(fits, F.col("size")).otherwise(0)
+    steps = ranked.where(fits).groupBy("source", "step").agg(F.sum("size").alias("words"))
+    before = F.sum("words").over(Window.partitionBy("source").orderBy("step")) - F.col("words")
+    steps = steps.select(F.col("source").alias("of"), F.col("step").alias("at"), "words", before.alias("before"))
+    # Whole steps are taken or left; only the step in which the gap fills up is put in order.
+    placed = ranked.join(steps, F.col("source").eqNullSafe(F.col("of")) & (F.col("step") == F.col("at")), "left")
+    whole, cut = F.col("before") + F.col("words") <= F.col("gap"), F.col("before") <= F.col("gap")
+    inside = Window.partitionBy("source", "step").orderBy("rank", "id", "text_hash").rowsBetween(Window.unboundedPreceding, 0)
+    open_step = placed.where(fits & cut & ~whole)
+    ordered = open_step.withColumn("taken", F.col("before") + F.sum(size).over(inside) <= F.col("gap"))
+    others = placed.where(~F.coalesce(fits & cut & ~whole, F.lit(False))).withColumn("taken", F.coalesce(fits & whole, F.lit(False)))
+    placed = ordered.unionByName(others).drop("of", "at", "words", "before")
+    used = placed.where("taken").groupBy("source").agg(F.sum("size").alias("used")).select(F.col("source").alias("of"), "used")
+    placed = placed.join(used, F.col("source").eqNullSafe(F.col("of")), "left")
+    return placed.withColumn("gap", F.col("gap") - F.coalesce("used", F.lit(0))).withColumn("extra", F.col("extra") | F.col("taken")).drop("of", "used", "taken")
+
+
 def repeat_documents(docs: DataFrame, mixed: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Repeat each document as often as ``mix_sources`` says, with the columns of ``docs``.
 
@@ -114,6 +128,10 @@ def repeating_weights(weights: list[float]):
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A mix of half as many words again as there are, with sources weighing 3, 1, 2, and so on."""
-    mixed = mix_sources(read_table(spark, base_dir, "documents"), repeating_weights([3, 1, 2]), 1.5)
+    """A mix of half as many words again as there are, with sources weighing 3, 1, 2, and so on.
+
+    Longer documents are likelier to be taken once more, so that fragments don't crowd the mix.
+    """
+    docs = read_table(spark, base_dir, "documents").withColumn("priority", 1 + F.log1p(F.coalesce(F.length("text"), F.lit(0))))
+    mixed = mix_sources(docs, repeating_weights([3, 1, 2]), 1.5, priority_col="priority")
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

@@ -102,14 +102,25 @@ def test_shards_hold_the_whole_documents(docs):
     assert Counter(map(tuple, dealt.select(docs.columns).collect())) == Counter(map(tuple, docs.collect()))
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_mix_passes_over_a_long_text(spark, seed):
+    rows = [(0, "w " * 4000, "a"), *((i, "w " * 10, "a") for i in range(1, 601)), (700, "w " * 5000, "b")]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id int, text string, source string"), repeating_weights([13, 2]), 1.0, seed=seed)
+    taken = Counter()
+    for r in mixed.collect():
+        taken[r.target] += r["size"] * r.copies
+    assert taken[13_000.0] == 13_000 and len(mixed.collect()) == len(rows)
+
+
 def test_mix_meets_targets(docs):
-    docs = docs.where("text IS NULL OR length(text) < 20000")  # a text of half its source's words leaves no near mix
     mixed = mix_sources(docs, repeating_weights([3, 1, 2]), 1.5)
     rows, taken = mixed.collect(), Counter()
     assert len(rows) == docs.count() and all(r.copies <= 2 for r in rows)
     for r in rows:
         taken[r.target, r.source_size] += r["size"] * r.copies
-    assert len(taken) == 4 and all(abs(words - target) <= 0.05 * target for (target, _), words in taken.items())
+    # A source with one text of 30,000 words among few others takes all others twice; that is the nearest it can get.
+    near = {target: abs(words - target) <= 0.05 * target or words == 2 * size - 30_000 for (target, size), words in taken.items()}
+    assert len(taken) == 4 and all(near.values())
     assert repeat_documents(docs, mixed).columns == docs.columns
     assert mix_sources(docs.limit(0), repeating_weights([1]), 1.5).count() == 0
 
@@ -172,6 +183,13 @@ def test_weak_credentials_reach_past_long_secrets_and_name_prefixes(spark):
     assert found == {1: ["assign", "account"], 2: ["account", "opaque"], 3: ["assign"], 4: ["assign"], 5: [], 6: ["account", "assign", "endpoint"]}
 
 
+def test_credentials_in_long_unbroken_texts(spark):
+    # Made-up credentials for this test: opaque values need all kinds of characters themselves, not just near them.
+    rows = [(1, f"user: robot {'g' * 24}.X1"), (2, f"user: robot {'gX1' * 8}.x"), (3, "user: robot " + "aB3." * 2_500_000)]
+    found = {r.doc_id: [s.kind for s in r.spans] for r in find_credentials(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert found == {1: [], 2: ["account", "opaque"], 3: []}
+
+
 def test_quality_votes_separate_held_out_texts(spark):
     rng = random.Random(2)
     say = lambda good: " ".join(f"{rng.choice(['the', 'of', 'and', 'word'])}{'' if good else rng.choice(['***', '%%%'])}" for _ in range(40))
