@@ -36,7 +36,7 @@ from reliachem.session import ship_package
 from reliachem.sources.tables import read_table
 
 #: Share of the shingle domain, in 64ths, over which step 2 counts.
-COUNTED = 32
+COUNTED = 28
 #: Shingles that one task of step 2 gathers, and that one block of step 4 holds, on average.
 BUCKET_SHINGLES = 1_000_000
 BLOCK_SHINGLES = 250_000
@@ -102,10 +102,11 @@ def measure_sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def count_shared(docs: DataFrame, width: int, n_buckets: int) -> DataFrame:
-    """Per set (``owner``): how many shingles in the counted share other rows have too, or more.
+    """Per set (``short_owner``): how many shingles in the counted share other rows have too, or more.
 
     Tasks send each shingle once however many of their rows have it, so that a
-    frequent one doesn't pile up.  Copies of a text count as other rows.
+    frequent one doesn't pile up.  Copies of a text count as other rows.  Sets go by
+    the first 48 bits of their owner; two that agree in these get the sum of both.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,21 +116,22 @@ def count_shared(docs: DataFrame, width: int, n_buckets: int) -> DataFrame:
                 h, offsets = shingle_sets(part.column(0), width)
                 chosen = _counted(h)
                 hashes.append(h[chosen])
-                owners.append(np.repeat(_keys(h, offsets)[:, 0], np.diff(offsets))[chosen])
+                owners.append(np.repeat(_keys(h, offsets)[:, 0] >> np.uint64(16), np.diff(offsets))[chosen])
             h, owner = np.concatenate(hashes), np.concatenate(owners)
             order = np.argsort(h)
             h, owner = h[order], owner[order]
             new = np.concatenate([[True], h[1:] != h[:-1]])[: len(h)]
             repeated = ~new | ~np.concatenate([new[1:], [True]])[: len(h)]
             seen, times = _tally(owner[repeated])
-            rows = [(0, b"", seen.tobytes(), times.tobytes())]
+            anywhere = int(seen[0] % np.uint64(n_buckets)) if len(seen) else 0  # tallies needn't meet
+            rows = [(anywhere, b"", _pack(seen), times.tobytes())]
             owner = np.where(repeated, np.uint64(0), owner)[new]  # 0: already known to be shared here
             h = h[new]
             scaled = (h >> np.uint64(32)) * np.uint64(n_buckets * 64 // COUNTED)
             bucket = (scaled >> np.uint64(32)).astype(np.int64)
             cuts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]])) if len(h) else []
             short = (h * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
-            rows += [(int(bucket[a]), short[a:b].tobytes(), owner[a:b].tobytes(), b"") for a, b in zip(cuts, cuts[1:], strict=False)]
+            rows += [(int(bucket[a]), short[a:b].tobytes(), _pack(owner[a:b]), b"") for a, b in zip(cuts, cuts[1:], strict=False)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary(), pa.binary()), strict=True)],
                 ["bucket", "hashes", "owners", "times"])
@@ -139,18 +141,29 @@ def count_shared(docs: DataFrame, width: int, n_buckets: int) -> DataFrame:
         known = [i for i, t in enumerate(parts["times"]) if t]
         rest = [i for i, t in enumerate(parts["hashes"]) if t]
         h = np.frombuffer(b"".join(parts["hashes"][i] for i in rest), np.uint32)
-        owner = np.frombuffer(b"".join(parts["owners"][i] for i in rest), np.uint64)
+        owner = _unpack(b"".join(parts["owners"][i] for i in rest))
         order = np.argsort(h)
         h, owner = h[order], owner[order]
         same = h[1:] == h[:-1]
         met = np.concatenate([same, [False]])[: len(h)] | np.concatenate([[False], same])[: len(h)]
         seen, times = _tally(owner[met & (owner != 0)])
-        owners = np.concatenate([seen, np.frombuffer(b"".join(parts["owners"][i] for i in known), np.uint64)])
+        owners = np.concatenate([seen, _unpack(b"".join(parts["owners"][i] for i in known))])
         times = np.concatenate([times, np.frombuffer(b"".join(parts["times"][i] for i in known), np.int64)])
-        return pa.table({"owner": owners.view(np.int64), "shared": times})
+        return pa.table({"short_owner": owners.view(np.int64), "shared": times})
 
     sent = docs.select("text").mapInArrow(send, "bucket int, hashes binary, owners binary, times binary")
-    return sent.groupBy("bucket").applyInArrow(meet, "owner long, shared long").groupBy("owner").agg(F.sum("shared").alias("shared"))
+    met = sent.groupBy("bucket").applyInArrow(meet, "short_owner long, shared long")
+    return met.groupBy("short_owner").agg(F.sum("shared").alias("shared"))
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """The lower 48 bits of each value."""
+    return values.astype("<u8").view("<u2").reshape(-1, 4)[:, :3].tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    parts = np.frombuffer(packed, "<u2").reshape(-1, 3)
+    return np.pad(parts, ((0, 0), (0, 1))).view("<u8").ravel()
 
 
 def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -289,7 +302,9 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     buckets = max(64, -(-total // BUCKET_SHINGLES))
     spare = F.floor(F.col("size") * (100 - percent) / 100)  # shingles that a set with a partner may have alone
     shared = F.coalesce("shared", F.lit(0))
-    possible = classes.join(count_shared(docs, width, buckets), "owner", "left").where(shared >= F.col("counted") - spare)
+    counts = count_shared(docs, width, buckets)
+    same_owner = F.shiftrightunsigned("owner", 16) == counts.short_owner
+    possible = classes.join(counts, same_owner, "left").where(shared >= F.col("counted") - spare)
     sets = _sets_of(docs, possible.select("set_key", "owner", "first_id", "size", "copies"), width).checkpoint()
     links = _links(sets, _cells(sets, percent), percent, 4 * buckets).checkpoint()
     groups = connected_components(links.select("set_key", "root"))
