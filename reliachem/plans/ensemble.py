@@ -13,7 +13,6 @@ cross-validation, and the test rows of all splits are stacked out of fold.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +25,7 @@ from reliachem.plans import fits as FT
 from reliachem.plans import profile as PF
 from reliachem.plans import splits as SPL
 from reliachem.session import new_work_dir
+from reliachem.sources import bundles as B
 from reliachem.sources.result_store import write_table
 from reliachem.sources.tables import descriptor_features, read_table
 
@@ -56,7 +56,7 @@ def member_parameters(bundles: DataFrame, ids: dict[int, str] = MEMBER_BUNDLES)
         elif kind == "logistic":
             out[kind] = {"C": float(hp["C"]), "l1_ratio": float(hp.get("l1l2_ratio", hp.get("l1_ratio", 0.5)))}
         elif kind == "boosting":
-            out[kind] = {"n_estimators": int(hp["n_estimators"]), "max_depth": _number(hp.get("max_depth")) or 3, "learning_rate": 0.05}
+            out[kind] = {"n_estimators": int(hp["n_estimators"]), "max_depth": _number(hp.get("max_depth", "3")), "learning_rate": 0.05}
     return out
 
 
@@ -80,11 +80,16 @@ class VotingCrossValidation(CV.CrossValidation):
     def run_split(self, split_idx: int, presets: list[CV.Preset]) -> None:
         prepared = self.splits.prepare(split_idx)
         repeat, fold = divmod(split_idx, SPL.N_FOLDS)
-        parts = []
+        parts, folder = [], self._trial_dir("voting", split_idx)
+        _, stats = SPL.split_feature_stats(self.rows, self.splits.roles(split_idx), self.features)
+        stats = stats.orderBy("feature_idx").collect()
+        means, scales = [r["mean"] for r in stats], [r["scale"] for r in stats]
         for kind, params in self.members.items():
             frame = FT.model_frame(prepared, self.labels, kind in FT.SCALED_MODELS)
             model = FT.fit_model(kind, frame.where(F.col("role") == "train"), len(self.labels), len(self.features),
                                  FT.SEED + split_idx, **params)
+            B.save_bundle(self.spark, self.member_path(folder, kind), model, self.features, self.labels, means, means, scales, split_idx,
+                          scaled=kind in FT.SCALED_MODELS)
             held = frame.where(F.col("role").isin("validation", "test"))
             parts.append(FT.scored_rows(model, held, self.labels).select("substance_id", "role", "true_class", "probabilities"))
         stacked = parts[0]
@@ -101,7 +106,12 @@ class VotingCrossValidation(CV.CrossValidation):
             F.lit(0).alias("candidate_idx"), "role", "substance_id", "true_class",
             F.element_at(lab, first_argmax_position(probs)).alias("predicted_class"), probs.alias("probabilities"),
         )
-        voted.write.mode("errorifexists").parquet(self._trial_dir("voting", split_idx))
+        voted.write.mode("errorifexists").parquet(folder)
+
+    @staticmethod
+    def member_path(trial_folder: str, kind: str) -> str:
+        """Where the attempt that wrote ``trial_folder`` keeps a member's bundle."""
+        return f"{trial_folder.replace('/trials/model=', '/members/model=')}/{kind}"
 
 
 def voting_ensemble_cross_validation(
@@ -129,13 +139,8 @@ def voting_ensemble_cross_validation(
     write_table(DM.summary_row(dom, dist, t), f"{out_dir}/domain_summary")
     write_table(DM.feature_range_report(dom), f"{out_dir}/feature_ranges")
     write_table(DM.training_distance_report(dom, dist, t), f"{out_dir}/training_distances")
-    manifest = {"kind": "voting", "members": members, "feature_names": features, "class_labels": cv.labels, "split_idx": split}
-    spark.createDataFrame([(json.dumps(manifest, default=str),)], "value string").coalesce(1).write.mode("errorifexists").text(
-        f"{out_dir}/ensemble_bundle/manifest"
-    )
-    means, stats = SPL.split_feature_stats(rows, cv.splits.roles(split), features)
-    write_table(means.join(stats.select("feature_idx", F.col("mean").alias("scale_mean"), "scale"), "feature_idx"),
-                f"{out_dir}/ensemble_bundle/statistics")
+    winner = CV.completed_attempts(spark, f"{cv.store_dir}/trials")["voting", split]
+    B.save_ensemble(spark, f"{out_dir}/ensemble_bundle", {kind: cv.member_path(winner, kind) for kind in members})
     test = cv.trials().where(F.col("role") == "test")
     labels = cv.labels
     stacked = test.select(
