@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reliachem.functions.columns import trim_ws
 from reliachem.operators import fingerprints as FP
 from reliachem.operators import graph as G
+from reliachem.operators.set_similarity import similar_sets
 from reliachem.session import new_work_dir
 from reliachem.sources.result_store import write_table
 from reliachem.sources.tables import read_table
@@ -313,3 +314,41 @@ SELECT s.substance_id, CAST(len(s.toks) AS BIGINT) AS text_atoms, g.graph_atoms,
 FROM s JOIN (SELECT substance_id, sum(n) AS graph_atoms FROM gc GROUP BY 1) g USING (substance_id)
 LEFT JOIN cmp c USING (substance_id)
 """
+
+
+def close_relatives_of_other_classes(atoms: DataFrame, bonds: DataFrame, classes: DataFrame, share: float = 0.5) -> DataFrame:
+    """Molecules with a close structural relative in another class, and the closest such relative.
+
+    A molecule's set holds the different labels of its atoms before and after one and two
+    rounds of refinement; relatives share at least ``share`` of their joint labels.
+    ``classes`` has ``mol_id`` and ``bcf_class``.  Molecules with equal sets are compared
+    as one, and counted one by one.
+    """
+    work = new_work_dir(atoms.sparkSession, "relatives")
+    labels = G.refine_labels(atoms, bonds, F.struct("element", "charge", "implicit_h", "aromatic"), 2)
+    items = F.array_sort(F.collect_set(F.xxhash64("round", "label")))
+    molecules = labels.join(classes, "mol_id").groupBy("mol_id", "bcf_class").agg(items.alias("items"))
+    molecules = write_table(molecules, f"{work}/molecules")
+    sets = write_table(molecules.groupBy("items").agg(F.min("mol_id").alias("set_id")), f"{work}/sets")
+    members = write_table(molecules.join(sets, "items").select("mol_id", "bcf_class", "set_id"), f"{work}/members")
+
+    of_class = members.groupBy("set_id", "bcf_class").agg(F.count(F.lit(1)).alias("n"), F.min("mol_id").alias("first_id"))
+    near = similar_sets(sets, share).unionByName(sets.select("set_id", F.col("set_id").alias("other_id"), F.lit(1.0).alias("similarity")))
+    near = near.join(of_class.withColumnRenamed("set_id", "other_id"), "other_id")
+    closest = F.min(F.struct((-F.col("similarity")).alias("unlike"), F.col("first_id").alias("mol_id")))
+    near = near.groupBy("set_id", F.col("bcf_class").alias("other_class")).agg(F.sum("n").alias("n"), closest.alias("closest"))
+
+    other = F.col("other_class") != F.col("bcf_class")
+    best = F.min(F.when(other, F.struct("closest.unlike", "closest.mol_id", "other_class"))).alias("best")
+    found = members.join(near, "set_id").groupBy("mol_id", "bcf_class").agg(
+        (F.sum("n") - 1).alias("n_similar"), F.sum(F.when(other, F.col("n"))).alias("n_similar_other_class"), best)
+    return found.where("best is not null").select(
+        "mol_id", "bcf_class", "n_similar", "n_similar_other_class", F.col("best.mol_id").alias("other_mol_id"),
+        F.col("best.other_class").alias("other_class"), (-F.col("best.unlike")).alias("similarity"))
+
+
+def activity_cliffs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Molecules whose close structural relatives belong to another class, to review doubtful labels."""
+    atoms, bonds = _graph(spark, sf_dir)
+    known = read_table(spark, sf_dir, "substances").where(F.col("bcf_class").isin(1, 2, 3))
+    return close_relatives_of_other_classes(atoms, bonds, known.select(F.col("substance_id").alias("mol_id"), "bcf_class"))
