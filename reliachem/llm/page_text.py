@@ -172,10 +172,17 @@ def extract_text(pages: DataFrame, model: BoostedTrees, *, html_col: str = "html
     return rows.mapInArrow(read, schema)
 
 
-def sample_sentences(pages: DataFrame, html_col: str = "html", most: int = 200) -> list[str]:
-    """Text between tags from at most so many pages, chosen by a hash, 20,000 characters of each."""
-    text = F.regexp_replace(F.substring(html_col, 1, 20_000), r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", "\n")
-    rows = pages.where(F.col(html_col).isNotNull()).orderBy(F.xxhash64(html_col)).limit(most).select(text.alias("text")).collect()
+def sample_sentences(pages: DataFrame, html_col: str = "html", most: int = 200, most_chars: int = 20_000) -> list[str]:
+    """Text between tags from at most so many pages, those of the lowest hashes, and so many characters of each.
+
+    Most pages are left out before they are ordered, so that what reaches the driver
+    doesn't grow with the number of partitions.
+    """
+    low = (1 << 64) * min(1.0, 4 * most / max(1, pages.count())) - (1 << 63)
+    order = F.xxhash64(html_col)
+    text = F.regexp_replace(F.substring(html_col, 1, most_chars), r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", "\n")
+    chosen = pages.where(F.col(html_col).isNotNull() & (order.cast("double") <= low)).select(order.alias("order"), text.alias("text"))
+    rows = chosen.orderBy("order").limit(most).collect()
     found = [line.strip() for r in rows for line in r.text.split("\n")]
     return [x for x in found if x] or ["text"]
 

@@ -7,6 +7,7 @@ list item or table cell ends the open one.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable
 from html.parser import HTMLParser
 from zlib import crc32
@@ -56,6 +57,12 @@ class _Reader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", [], None)
         self.marks = marks
+        self.open = Counter()
+
+    def _leave_to(self, above: Node) -> None:
+        while self.at is not above:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "body") and self.at.tag == tag:
@@ -63,9 +70,9 @@ class _Reader(HTMLParser):
         if tag in ENDS:
             ended, limits = ENDS[tag]
             node = self.at
-            while node.parent and node.tag not in limits:
+            while any(self.open[x] for x in ended) and node.parent and node.tag not in limits:
                 if node.tag in ended:
-                    self.at = node.parent
+                    self._leave_to(node.parent)
                     if tag not in ("tr", "td", "th"):
                         break
                 node = node.parent
@@ -75,6 +82,7 @@ class _Reader(HTMLParser):
             self.marks[id(node)] = int(attrs[-1][1])
         if tag not in VOID:
             self.at = node
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -82,11 +90,10 @@ class _Reader(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        node = self.at
-        while node.parent and node.tag != tag:
-            node = node.parent
-        if node.parent:
-            self.at = node.parent
+        if self.open[tag]:  # else nothing ends, however deep the page is here
+            while self.at.tag != tag:
+                self._leave_to(self.at.parent)
+            self._leave_to(self.at.parent)
 
     def handle_data(self, data):
         self.at.parts.append(data)

@@ -1,8 +1,10 @@
 """Page text and archive audits on small made-up pages."""
 
 import random
+import time
 
 from reliachem.llm.page_text import extract_text, fit_page_model
+from reliachem.llm.page_trees import read_page
 from reliachem.llm.warc_fixity import audit_replicas
 
 SENTENCES = ["The river runs past the old mill.", "Nobody had seen the boat since spring.", "Rain fell on the hills all night long."]
@@ -29,3 +31,12 @@ def test_audit_finds_each_damaged_record(spark):
     assert found == {("a0", 0, "missing"), ("a1", 15_000_000, "changed"), ("a9", 7, "extra")}
     assert audit_replicas(table(rows), table(rows[::-1])).count() == 0
     assert audit_replicas(table([]), table([])).count() == 0
+
+
+def test_end_tags_without_a_start_take_linear_time():
+    started = time.monotonic()
+    root = read_page("<b>" * 20_000 + "</i>" * 100_000 + "text")
+    assert time.monotonic() - started < 10
+    for _ in range(20_000):
+        root = root.parts[-1]
+    assert root.tag == "b" and root.parts == ["text"]
