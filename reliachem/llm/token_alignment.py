@@ -35,6 +35,9 @@ from reliachem.sources.tables import read_table
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Words with the spaces before them.
 SPACED = regex.compile(r" +[^ ]*")
+#: Every task has a worker of its own, so these bound an executor's memory: the words that
+#: a tokenizer remembers, the text aligned at once, and how many such batches are read at once.
+MOST_WORDS, BATCH_BYTES, GROUP_BATCHES = 250_000, 1 << 20, 8
 
 
 class ByteTokenizer:
@@ -82,7 +85,7 @@ def byte_level_tokenizer(content: bytes) -> ByteTokenizer:
     entries = [b""] * tokenizer.get_vocab_size()
     for entry, at in tokenizer.get_vocab(with_added_tokens=False).items():
         entries[at] = bytes(map(letters.__getitem__, entry))
-    return ByteTokenizer(WordIds(SPLIT.findall, encode), entries)
+    return ByteTokenizer(WordIds(SPLIT.findall, encode, MOST_WORDS), entries)
 
 
 @lru_cache(maxsize=1)
@@ -99,7 +102,7 @@ def piece_tokenizer(content: bytes) -> ByteTokenizer:
         return in_a_row(ids or [model.piece_to_id("▁")] for ids in model.encode([w[1:] for w in words], num_threads=1))
 
     crossing = any(regex.search("[^▁]▁", p) for p in pieces)  # tokens that reach from word to word
-    return ByteTokenizer(WordIds((lambda t: [t] if t else []) if crossing else SPACED.findall, encode), entries)
+    return ByteTokenizer(WordIds((lambda t: [t] if t else []) if crossing else SPACED.findall, encode, MOST_WORDS), entries)
 
 
 def shared_cuts(a: np.ndarray, b: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -215,7 +218,7 @@ def align_tokenizers(
         names = [f"{i}{sign}" for i in range(max(len(first.lengths), len(second.lengths))) for sign in ",|;"]
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in row_slices(batch, 1):
+            for part in row_slices(batch, 1, BATCH_BYTES):
                 rows, links = align_batch(part.column(1).to_pylist(), first, second, names)
                 if digest:
                     rows["groups"] = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in rows["groups"]]
@@ -230,7 +233,7 @@ def align_tokenizers(
     fields = f"id: {kind}, n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, groups: string"
     aligned = docs.mapInArrow(
         align, f"batch long, texts array<struct<{fields}>>, pairs array<long>, pair_texts array<int>, text array<int>, pair array<int>, times array<int>")
-    aligned = write_table(aligned, f"{new_work_dir(spark, 'alignment')}/batches")
+    aligned = write_table(aligned, f"{new_work_dir(spark, 'alignment')}/batches", GROUP_BATCHES)
 
     sent = aligned.select("batch", "pair_texts", F.posexplode("pairs").alias("at", "key"))
     sent = sent.select("batch", "at", "key", F.get("pair_texts", "at").alias("n"))

@@ -39,7 +39,8 @@ class WordIds:
     """Encodes texts word by word.
 
     ``cut`` gives the words of a text, and ``encode`` the ids of each of a list of words.
-    After ``most`` different words, the later half is forgotten: common words come early.
+    After ``most`` different words, or eight times as many ids (some texts have no spaces,
+    so their words are long), the later half is forgotten: common words come early.
     """
 
     def __init__(self, cut: Callable[[str], list[str]], encode: Callable[[list[str]], Coded], most: int = 500_000):
@@ -48,7 +49,7 @@ class WordIds:
         self.ids, self.starts, self.lengths = (np.empty(0, np.int64) for _ in range(3))
 
     def forget(self) -> None:
-        half = self.most // 2
+        half = len(self.numbers) // 2
         self.numbers = Numbers(islice(self.numbers.items(), half))
         self.ids, self.starts, self.lengths = self.ids[: self.starts[half]].copy(), self.starts[:half].copy(), self.lengths[:half].copy()
 
@@ -60,7 +61,7 @@ class WordIds:
         self.numbers.new = []
 
     def __call__(self, texts: list[str]) -> Coded:
-        if len(self.numbers) > self.most:
+        while len(self.numbers) > self.most or len(self.ids) > 8 * self.most:
             self.forget()
         cut = [self.cut(t) for t in texts]
         n_words = np.cumsum([0, *map(len, cut)])

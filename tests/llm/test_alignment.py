@@ -2,10 +2,14 @@
 
 import os
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from reliachem.llm.token_alignment import align_tokenizers, shared_cuts
+from reliachem.llm.word_ids import WordIds, in_a_row
+from reliachem.session import new_work_dir
 
 
 def tokens(text: str, library, pieces) -> tuple[list, list]:
@@ -56,3 +60,23 @@ def test_shared_cuts_are_all_found():
         a, b = (np.append(np.flatnonzero(rng.random(5000) < share), 5000) for _ in range(2))
         found = shared_cuts(a, b, np.array([0]), np.array([len(a) - 1]))
         assert a[found].tolist() == np.intersect1d(a, b)[:-1].tolist()
+
+
+def test_tasks_read_few_batches_at_once(spark):
+    """Batches of links are large rows, and a task that reads a row group holds all of it."""
+    folder, work = os.environ["TOKENIZER_DIR"], Path(new_work_dir(spark, "alignment").removeprefix("file:")).parent
+    docs = spark.range(12).selectExpr("id AS doc_id", "repeat(concat(repeat('made up', 20), ' '), 7500) AS text").coalesce(1)
+    before = {*work.glob("*")}
+    assert align_tokenizers(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model", digest=True).count() == 12
+    files = [pq.ParquetFile(f).metadata for run in {*work.glob("*")} - before for f in run.rglob("*.parquet")]
+    groups = [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)]
+    assert sum(groups) == 12 and max(groups) <= 8
+
+
+def test_remembered_words_stay_bounded():
+    """Texts without spaces are one long word each."""
+    ids = WordIds(lambda t: [t], lambda words: in_a_row([ord(c) for c in w] for w in words), most=100)
+    for i in range(50):
+        text = f"{i:02}" * 200
+        assert ids([text])[0].tolist() == [ord(c) for c in text]
+        assert len(ids.ids) <= 800 + 400
