@@ -147,3 +147,25 @@ def test_union_find_and_label_propagation_agree(spark, sf_tiny):
     grouped = {(r["mol_id"], r["atom_id"]): r["component"] for r in G.connected_components(atoms, bonds).collect()}
     spread = {(r["mol_id"], r["atom_id"]): r["component"] for r in G.connected_components(atoms, bonds, max_group_atoms=0).collect()}
     assert grouped == spread and len(grouped) == atoms.count()
+
+
+@pytest.mark.parametrize("joined", [False, True])
+def test_molecules_stay_whole_when_spark_changes_its_joins(spark, joined):
+    """A join that turns out small is broadcast at run time, and then leaves its rows where they were."""
+    from reliachem.operators import graph as G
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        known = spark.range(50).selectExpr("id AS mol_id")
+        atoms = spark.range(0, 2000, 1, 4).selectExpr("id % 50 AS mol_id", "cast(id div 50 AS int) AS atom_id")
+        bonds = spark.range(0, 1900, 1, 4).selectExpr("id % 50 AS mol_id", "cast(id div 50 AS int) AS src", "cast(id div 50 + 2 AS int) AS dst")
+        if joined:
+            atoms, bonds = atoms.join(known, "mol_id"), bonds.join(known, "mol_id")
+        found = G.connected_components(atoms, bonds).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert len(found) == 2000 and all(r.component == r.atom_id % 2 for r in found)
