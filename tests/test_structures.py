@@ -169,3 +169,11 @@ def test_molecules_stay_whole_when_spark_changes_its_joins(spark, joined):
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert len(found) == 2000 and all(r.component == r.atom_id % 2 for r in found)
+
+
+def test_a_bond_without_its_atom_stops_no_job(spark):
+    """Two made-up oxygens, bonded to an atom that has no row: one piece, as in the reference SQL."""
+    atoms, bonds = _made_up_graph(spark, [3, 0, 2, 1])
+    atoms = atoms.where("mol_id = 1 AND atom_id IN (2, 3)")
+    got = S.descriptors(atoms, bonds.where("mol_id = 1")).first()
+    assert (got.heavy_atoms, got.n_bonds, got.n_components) == (2, 3, 1)
