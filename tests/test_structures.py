@@ -177,3 +177,32 @@ def test_a_bond_without_its_atom_stops_no_job(spark):
     atoms = atoms.where("mol_id = 1 AND atom_id IN (2, 3)")
     got = S.descriptors(atoms, bonds.where("mol_id = 1")).first()
     assert (got.heavy_atoms, got.n_bonds, got.n_components) == (2, 3, 1)
+
+
+def test_pieces_are_solved_as_molecules_come_by():
+    """Batches may cut molecules anywhere, and a task keeps no more than one of them."""
+    import numpy as np
+    import pyarrow as pa
+
+    from reliachem.operators import graph as G
+
+    rows, want = [], {}
+    for mol in range(200):  # made-up molecules: three chains of every third atom, rows in a shuffled order
+        n = 1 + mol % 40
+        rows += [(mol, a, None) for a in range(n)] + [(mol, a, a + 3) for a in range(n - 3)]
+        want |= {(mol, a): a % 3 for a in range(n)}
+    order = np.random.default_rng(1).permutation(len(rows))
+    rows = sorted((rows[i] for i in order), key=lambda r: r[0])
+    read, found = 0, {}
+
+    def batches():
+        nonlocal read
+        for at in range(0, len(rows), 50):
+            read = min(len(rows), at + 50)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[at : at + 50]), (pa.int64(), pa.int32(), pa.int32()))], ["mol_id", "a", "b"])
+
+    for out in G._pieces_of_sorted(batches()):
+        found |= {(m, a): c for m, a, c in zip(*(c.to_pylist() for c in out.columns))}
+        atoms_read = sum(b is None for _, _, b in rows[:read])
+        assert atoms_read - len(found) <= 50 + 40
+    assert found == want
