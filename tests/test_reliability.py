@@ -40,3 +40,11 @@ def test_leakage_equals_a_look_at_every_split(spark, sf_tiny):
     for key, rows in want.items():
         assert (got[key]["n_rows"], got[key]["n_substances"]) == (len(rows), len({r["substance_id"] for r in rows}))
         assert got[key]["accuracy"] == pytest.approx(sum(r["predicted_class"] == r["true_class"] for r in rows) / len(rows))
+
+
+def test_pieces_count_bonds_whose_atom_has_no_row(spark, out_dir):
+    """Made-up atoms 1 and 2 meet in an atom without a row, and atom 3 stands alone."""
+    atoms = spark.createDataFrame([(1, 1), (1, 2), (1, 3)], "mol_id long, atom_id int")
+    atoms.write.parquet(f"{out_dir}/tables/atoms.parquet")
+    spark.createDataFrame([(1, 1, 9, 1.0), (1, 2, 9, 1.0)], "mol_id long, src int, dst int, bond_order double").write.parquet(f"{out_dir}/tables/bonds.parquet")
+    assert [tuple(r) for r in R.molecule_pieces(spark, f"{out_dir}/tables").collect()] == [(1, 2, 2, True)]
