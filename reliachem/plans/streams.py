@@ -11,7 +11,8 @@ from reliachem.streaming import lookups as SL
 def lookup_stream_resolution(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the stored service responses as a stream; per query id, the current usable answer."""
     out_dir = out_dir or new_work_dir(spark, "lookup_stream")
-    return SL.run_stream(spark, sf_dir, out_dir, f"{out_dir}/_checkpoint", file_glob="id_lookups.parquet")
+    # As a pattern it may be a file or a folder of files; a stream takes a plain path for a folder.
+    return SL.run_stream(spark, f"{sf_dir.rstrip('/')}/id_lookups.parque[t]", out_dir, f"{out_dir}/_checkpoint")
 
 
 LOOKUP_STREAM_RESOLUTION_SQL = r"""

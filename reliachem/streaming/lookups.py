@@ -46,20 +46,15 @@ def finish(agg: DataFrame) -> DataFrame:
 
 
 def run_stream(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, file_glob: str = "*.parquet", files_per_batch: int = 1
+    spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str, bytes_per_batch: int = 1 << 30
 ) -> DataFrame:
-    """Process every response file now in ``source_dir`` and return the current answers.
+    """Process every response file now in ``source``, a folder or a pattern, and return the current answers.
 
     Re-running with the same ``checkpoint_dir`` resumes after the last
-    completed micro-batch and picks up only files not yet seen.
+    completed micro-batch and picks up only files not yet seen.  Each
+    micro-batch writes all answers, so it takes many files at a time.
     """
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
-    stream = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    stream = spark.readStream.schema(spark.read.parquet(source).schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(source)
     result_root = f"{out_dir}/current_answers"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

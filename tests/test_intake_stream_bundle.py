@@ -32,6 +32,13 @@ def test_lookup_stream_matches_sql(spark, sf, request, out_dir):
     assert_matches(STR.lookup_stream_resolution(spark, d, out_dir=out_dir), duck(d), STR.LOOKUP_STREAM_RESOLUTION_SQL)
 
 
+def test_lookup_stream_reads_a_table_of_several_files(spark, sf_small, out_dir):
+    table = spark.read.parquet(f"{sf_small}/id_lookups.parquet")
+    table.repartition(3).write.parquet(f"{out_dir}/tables/id_lookups.parquet")
+    found = STR.lookup_stream_resolution(spark, f"{out_dir}/tables", out_dir=f"{out_dir}/out")
+    assert_matches(found, duck(sf_small), STR.LOOKUP_STREAM_RESOLUTION_SQL)
+
+
 def test_lookup_stream_restart_neither_loses_nor_doubles(spark, sf_small, tmp_path):
     import pyarrow.compute as pc
     import pyarrow.parquet as pq
