@@ -206,3 +206,27 @@ def test_pieces_are_solved_as_molecules_come_by():
         atoms_read = sum(b is None for _, _, b in rows[:read])
         assert atoms_read - len(found) <= 50 + 40
     assert found == want
+
+
+def test_all_rounds_of_refinement_take_one_pass(spark, sf_tiny):
+    """More rounds take no more jobs, and the labels are those of a join per round, whatever rows repeat or lack ids."""
+    from pyspark.sql import functions as F
+
+    from reliachem.operators import graph as G
+
+    atoms, bonds = (spark.read.parquet(f"{sf_tiny}/{name}.parquet") for name in ("atoms", "bonds"))
+    jobs = lambda group: len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    for rounds in (1, 4):
+        spark.sparkContext.setJobGroup(f"refine-{rounds}", "")
+        G.refine_labels(atoms, bonds, F.struct("element"), rounds)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs("refine-1") == jobs("refine-4") > 0
+
+    # Made-up faults: an atom with two elements, atoms and bonds without ids, a bond without its atom or order.
+    atoms = atoms.unionByName(atoms.where("atom_id = 1").withColumn("element", F.lit("N"))).unionByName(atoms.limit(3).withColumn("atom_id", F.lit(None).cast("int")))
+    bonds = bonds.unionByName(bonds.limit(9).withColumn("dst", F.lit(999))).unionByName(bonds.limit(9).withColumn("bond_order", F.lit(None).cast("double")))
+    bonds = bonds.unionByName(bonds.limit(2).withColumn("src", F.lit(None).cast("int")))
+    rows = lambda table: sorted(map(tuple, table.collect()), key=str)
+    want = rows(G.refine_by_joins(atoms.select("mol_id", "atom_id", F.xxhash64("element").alias("label")), bonds, 2))
+    assert rows(G.refine_labels(atoms, bonds, F.col("element"), 2)) == want
+    assert rows(G.refine_labels(atoms, bonds, F.col("element"), 2, max_group_atoms=15)) == want
