@@ -179,6 +179,23 @@ def test_a_bond_without_its_atom_stops_no_job(spark):
     assert (got.heavy_atoms, got.n_bonds, got.n_components) == (2, 3, 1)
 
 
+@pytest.mark.parametrize("max_group_atoms", [40, 600])
+def test_pieces_of_a_molecule_too_large_for_one_task(spark, max_group_atoms):
+    """Made-up chains, numbered in order and at random; one bond leads over an atom that has no row."""
+    import random
+
+    from reliachem.operators import graph as G
+
+    n, number = 900, list(range(900))
+    random.Random(3).shuffle(number)
+    atoms = spark.createDataFrame([(m, i) for m in (1, 2) for i in range(n)], "mol_id long, atom_id int")
+    bonds = [(1, number[i], number[i + 1]) for i in range(n - 1) if i % 300 != 299] + [(2, i, i + 3) for i in range(n - 3)] + [(2, 4, -7), (2, -7, 5)]
+    bonds = spark.createDataFrame([(*b, 1.0) for b in bonds], "mol_id long, src int, dst int, bond_order double")
+    found = {(r.mol_id, r.atom_id): r.component for r in G.connected_components(atoms, bonds, max_group_atoms).collect()}
+    want = {(1, number[i]): min(number[i // 300 * 300 :][:300]) for i in range(n)} | {(2, i): -7 if i % 3 else 0 for i in range(n)}
+    assert found == want
+
+
 def test_pieces_are_solved_as_molecules_come_by():
     """Batches may cut molecules anywhere, and a task keeps no more than one of them."""
     import numpy as np
