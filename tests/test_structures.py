@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from reliachem.operators import fingerprints as FP
+from reliachem.operators import graph as G
 from reliachem.plans import structures as S
 from tests.oracle import assert_matches, duck
 
@@ -122,6 +123,21 @@ def test_structural_keys_use_166_numbered_rules(spark, sf_tiny):
     assert len(keys) == n_mols
 
 
+@pytest.mark.parametrize("max_group_atoms", [200_000, 20])
+def test_structural_keys_take_one_pass_over_small_molecules(spark, sf_tiny, max_group_atoms):
+    atoms, bonds = (spark.read.parquet(f"{sf_tiny}/{name}.parquet") for name in ("atoms", "bonds"))
+    bonds = bonds.where("(mol_id + src) % 41 > 0").unionByName(bonds.limit(1).selectExpr("mol_id", "src", "99999 AS dst", "bond_order"))
+    pieces = G.connected_components(atoms.select("mol_id", "atom_id"), bonds)
+    counts = FP.key_feature_counts(atoms, bonds, pieces, max_group_atoms)
+    want = FP.feature_counts_by_joins(atoms, bonds).where("n > 0")
+    tested = {f for _, f, _ in FP.structural_key_rules()}
+    of_paths = lambda r: (r.mol_id, r.feature, None if r.feature.startswith("path:") else r.n)
+    got = {of_paths(r) for r in counts.where("n > 0 AND feature != 'count:pieces'").collect() if r.feature in tested}
+    assert got == {of_paths(r) for r in want.collect() if r.feature in tested} and len(got) > 500
+    if max_group_atoms == 200_000:
+        assert "Join" not in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_bit_provenance_names_a_setting_atom(spark, sf_tiny):
     prov = S.bit_provenance(spark, sf_tiny).collect()
     fp = {r["mol_id"]: set(r["bits"]) for r in S.circular_fingerprints(spark, sf_tiny, n_bits=1024).collect()}
